@@ -100,19 +100,29 @@ def unpack_representative(df: DataFrame,
     return df.withColumns({c: F.col(f"rep.{c}") for c in payload}).drop("rep")
 
 
+def approx_distinct(column: str, lg_k: int = 16):
+    """Mergeable distinct-count estimate of the non-null values of ``column``.
+
+    A DataSketches HLL sketch: below a few thousand values it keeps exact
+    hash coupons, so small groups are counted exactly; above that its
+    relative standard error is 1.04 / sqrt(2^lg_k), 0.4 % at ``lg_k`` 16.
+    Sketches merge map side and across micro-batches.
+    """
+    return F.hll_sketch_estimate(F.hll_sketch_agg(column, lg_k)).cast("double")
+
+
 def approx_distinct_per_window(events: DataFrame, ts: str, column: str,
                                length: str = EVENT_WINDOW[0],
                                slide: str = EVENT_WINDOW[1],
-                               rsd: float = 0.01) -> DataFrame:
-    """Exact rows and a HyperLogLog++ estimate of distinct non-null ``column`` per window.
+                               lg_k: int = 16) -> DataFrame:
+    """Exact rows and an estimate of distinct non-null ``column`` per window.
 
     The sketches are merged map side, so a window holding most of the rows
-    costs no more than any other.  ``rsd`` 0.01 keeps the error well inside
-    5 % for every window.
+    costs no more than any other.
     """
     return (events
             .groupBy(F.window(ts, length, slide).alias("_window"))
             .agg(F.count(F.lit(1)).alias("events"),
-                 F.approx_count_distinct(column, rsd).cast("double").alias("distinct_est"))
+                 approx_distinct(column, lg_k).alias("distinct_est"))
             .select(F.col("_window.start").alias("window_start"),
                     F.col("_window.end").alias("window_end"), "events", "distinct_est"))

@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from rivulet.functions.text import split_tokens
+from rivulet.operators.windows import approx_distinct
 
 #: The original job's blocklist.
 DEFAULT_BLOCKLIST = ("a", "b", "c")
@@ -136,8 +137,8 @@ def corpus_counts(tokens: DataFrame, token: str = "token", doc: str = "path") ->
 
 
 def approx_distinct_words(tokens: DataFrame, by: str = "batch_time",
-                          token: str = "token", rsd: float = 0.01) -> DataFrame:
-    """``by, tokens, distinct_est``: exact token total and an HLL++ distinct estimate."""
+                          token: str = "token", lg_k: int = 16) -> DataFrame:
+    """``by, tokens, distinct_est``: exact token total and a sketch estimate of distinct tokens."""
     return tokens.groupBy(by).agg(
         F.count(F.lit(1)).alias("tokens"),
-        F.approx_count_distinct(token, rsd).cast("double").alias("distinct_est"))
+        approx_distinct(token, lg_k).alias("distinct_est"))

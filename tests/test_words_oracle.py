@@ -28,3 +28,26 @@ def test_matches_reference_sql(spark, request, folder, name, query, sql):
     got = spark_rows(df)
     want = duck_rows(duck(tables_dir), sql_file(sql), df.columns)
     assert_same_rows(got, want)
+
+
+@pytest.mark.parametrize("folder", ["sf001", "odd"])
+def test_approx_distinct_words_within_five_percent(spark, request, folder):
+    tables_dir = request.getfixturevalue(folder)
+    exact_sql = """
+      WITH t AS (
+        SELECT make_timestamp((epoch_us(file_mtime) // 15000000 + 1) * 15000000) AS batch_time,
+               CASE WHEN line = '' THEN ['']
+                    WHEN rtrim(line, ' ') = '' THEN []::VARCHAR[]
+                    ELSE string_split(rtrim(line, ' '), ' ') END AS toks
+        FROM file_lines)
+      SELECT epoch_us(batch_time) AS b, count(*) AS tokens, count(DISTINCT w) AS exact
+      FROM t, unnest(toks) u(w) GROUP BY 1"""
+    want = {b: (n, e) for b, n, e in duck(tables_dir).execute(exact_sql).fetchall()}
+    got = P.approx_distinct_words_per_batch(spark, tables_dir).collect()
+    assert len(got) == len(want)
+    for row in got:
+        import datetime as dt
+        b = round((row["batch_time"] - dt.datetime(1970, 1, 1)).total_seconds() * 1e6)
+        tokens, exact = want[b]
+        assert row["tokens"] == tokens
+        assert abs(row["distinct_est"] - exact) <= 0.05 * exact
