@@ -191,3 +191,31 @@ def quarantined(screened: DataFrame) -> DataFrame:
 def quarantine_rejected_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every message that cannot be decoded, with reason and raw bytes."""
     return quarantined(E.screen(_messages(spark, tables_dir)))
+
+
+def sliding_revenue_of(events: DataFrame, ts: str, length: str = W.EVENT_WINDOW[0],
+                       slide: str = W.EVENT_WINDOW[1], revenue: bool = True) -> DataFrame:
+    """Sliding count (and revenue) per (id, time) of already decoded events.
+
+    ``events`` has ``ts``, ``id``, ``time`` and, for revenue, ``price``;
+    ``window_end_s`` is the window end in epoch seconds.
+    """
+    rows = E.with_revenue(events) if revenue else events
+    agg = W.window_aggregate(rows, ts, EVENT_KEYS, length, slide, revenue=revenue)
+    return agg.select(F.unix_seconds("window_end").alias("window_end_s"), "id", "time",
+                      "count", *(["revenue"] if revenue else []))
+
+
+def revenue_windows_of(messages: DataFrame, ts: str, order: tuple[str, ...],
+                       length: str = W.EVENT_WINDOW[0],
+                       slide: str = W.EVENT_WINDOW[1]) -> DataFrame:
+    """The full revenue job over JSON messages with any arrival column and order.
+
+    Messages are screened and decoded with the price default; the
+    representative is first by ``order`` and then by name, price and tags.
+    """
+    events = E.with_revenue(E.decode_messages(messages, default_price=True))
+    agg = W.window_aggregate(events, ts, EVENT_KEYS, length, slide, rep_order=order)
+    return W.unpack_representative(agg).select(
+        F.unix_seconds("window_end").alias("window_end_s"), "id", "time", "name", "price",
+        "tags", "count", "revenue")

@@ -137,3 +137,19 @@ def approx_distinct_words_per_batch(spark: SparkSession, tables_dir: str) -> Dat
     """Exact tokens and estimated distinct tokens per 15-second directory batch."""
     batched = W.with_batch_time(file_lines(spark, tables_dir), "file_mtime", W.FILE_BATCH)
     return WD.approx_distinct_words(WD.tokenize(batched, keep=["batch_time"]))
+
+
+def dropped_per_batch(lines: DataFrame, batches: DataFrame,
+                      blocked: DataFrame) -> DataFrame:
+    """``batch_time, dropped, dropped_total`` for every row of ``batches``.
+
+    ``lines`` are labelled with ``batch_time``; ``batches`` lists every batch
+    that must have a row, also those without a line or token.
+    """
+    flagged = WD.flag_blocked(WD.count_words(WD.tokenize(lines, keep=["batch_time"])), blocked)
+    dropped = flagged.groupBy("batch_time").agg(
+        F.sum(F.when(F.col("blocked"), F.col("count")).otherwise(0)).alias("dropped"))
+    per_batch = (batches.select("batch_time").distinct().join(dropped, "batch_time", "left")
+                 .select("batch_time", F.coalesce("dropped", F.lit(0)).cast("bigint")
+                         .alias("dropped")))
+    return WD.running_total(per_batch, "batch_time", "dropped", "dropped_total")

@@ -45,12 +45,16 @@ def build_session(master: str | None = None, app_name: str = "rivulet",
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder the cluster names in ``spark.checkpoint.dir``."""
     root = spark.conf.get("spark.checkpoint.dir", None)
+    context_dir = spark.sparkContext.getCheckpointDir()
     if not root:
-        root = spark.sparkContext.getCheckpointDir()
+        root = context_dir
     if not root:
         raise RuntimeError(
             "spark.checkpoint.dir is not set; streaming jobs keep their "
             "checkpoints and result tables under that shared folder")
+    if not context_dir:
+        # DataFrame.checkpoint() writes under the context's folder.
+        spark.sparkContext.setCheckpointDir(root)
     return root.rstrip("/")
 
 

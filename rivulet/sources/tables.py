@@ -57,13 +57,14 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
 
 
 def stream_table(spark: SparkSession, tables_dir: str, name: str,
-                 max_files_per_trigger: int | None = None) -> DataFrame:
+                 max_files_per_trigger: int | None = None, glob: str | None = None) -> DataFrame:
     """Replay ``<name>.parquet`` files under ``tables_dir`` as a stream.
 
     ``tables_dir`` may hold the single table file, or a folder of part
-    files matching the name (``<name>*.parquet``) that arrive over time.
+    files that arrive over time (``glob``, default ``<name>*.parquet``).
     """
-    reader = spark.readStream.schema(SCHEMAS[name]).option("pathGlobFilter", f"{name}*.parquet")
+    reader = (spark.readStream.schema(SCHEMAS[name])
+              .option("pathGlobFilter", glob or f"{name}*.parquet"))
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     return reader.parquet(tables_dir)
