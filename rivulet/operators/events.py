@@ -27,12 +27,14 @@ def screen(messages: DataFrame) -> DataFrame:
     """Messages plus ``reject_reason`` (null when accepted) and parse columns.
 
     The hidden columns ``_payload_keys`` and ``_payload`` let
-    :func:`decode` reuse this parse; drop them with :func:`public`.
+    :func:`decode` reuse this parse; drop them with :func:`public`.  The
+    parse is produced by a one-row ``inline`` generator: a filter on
+    ``reject_reason`` cannot be pushed beneath a generator, so each payload
+    is parsed once instead of once for the filter and again for the fields.
     """
     text = J.payload_text(F.col("value"))
-    keys = J.object_keys(text)
-    parsed = J.parsed_event(text)
-    staged = messages.withColumns({_KEYS: keys, _PARSED: parsed})
+    parse = F.struct(J.object_keys(text).alias(_KEYS), J.parsed_event(text).alias(_PARSED))
+    staged = messages.select("*", F.inline(F.array(parse)))
     reason = J.reject_reason(F.col("value"), text, F.col(_KEYS), F.col(_PARSED))
     return staged.withColumn("reject_reason", reason)
 

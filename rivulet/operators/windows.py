@@ -58,40 +58,66 @@ def representative(order: Sequence[str], payload: Sequence[str]) -> Column:
     return F.min(F.struct(*[F.col(c) for c in order], *[F.col(c) for c in payload]))
 
 
+#: Exact type for sums of prices: any two-decimal price adds without rounding.
+EXACT_SUM_TYPE = "decimal(38,10)"
+
+
+def exact_sum_parts(value: Column, name: str) -> list[Column]:
+    """Aggregates of a sum that does not depend on the order rows are added in.
+
+    Values that a ``decimal(38,10)`` holds exactly are summed as decimals;
+    any other value (too small, too large, too many digits) is summed as a
+    double.  :func:`finish_exact_sum` adds the two parts.  Both parts also
+    add up across partial results (micro-batches).
+    """
+    exact = value.try_cast(EXACT_SUM_TYPE)
+    fits = exact.isNotNull() & (exact.cast("double") == value)
+    return [F.sum(F.when(fits, exact)).alias(f"_{name}_exact"),
+            F.sum(F.when(~fits, value)).alias(f"_{name}_rest")]
+
+
+def exact_sum_columns(name: str) -> list[str]:
+    return [f"_{name}_exact", f"_{name}_rest"]
+
+
+def finish_exact_sum(name: str) -> Column:
+    """The double value of an exact sum from its two parts; 0.0 when empty."""
+    exact, rest = (F.col(c) for c in exact_sum_columns(name))
+    return (F.coalesce(exact.cast("double"), F.lit(0.0))
+            + F.coalesce(rest, F.lit(0.0))).alias(name)
+
+
 def window_aggregate(events: DataFrame, ts: str, keys: Sequence[str],
                      length: str = EVENT_WINDOW[0], slide: str = EVENT_WINDOW[1],
                      revenue: bool = True,
                      rep_order: Sequence[str] | None = None,
-                     rep_payload: Sequence[str] = ("name", "price", "tags")) -> DataFrame:
+                     rep_payload: Sequence[str] = ("name", "price", "tags"),
+                     partial_sums: bool = False) -> DataFrame:
     """Count (and revenue, and representative) per sliding window and key.
 
     Output: ``window_start, window_end, *keys, count[, revenue][, rep]``.
     ``revenue`` needs a ``revenue`` column (see
     :func:`rivulet.operators.events.with_revenue`); ``rep`` is the struct of
     :func:`representative` when ``rep_order`` is given.  Null key parts
-    group together.
+    group together.  ``partial_sums=True`` keeps revenue as the two parts of
+    :func:`exact_sum_parts`, for merging with later partial results.
     """
-    aggs = {"count": F.count(F.lit(1))}
+    aggs = [F.count(F.lit(1)).alias("count")]
     if revenue:
-        aggs["revenue"] = F.coalesce(F.sum("revenue"), F.lit(0.0))
+        aggs += exact_sum_parts(F.col("revenue"), "revenue")
     if rep_order:
-        aggs["rep"] = representative(rep_order, rep_payload)
-    return (events
-            .groupBy(F.window(ts, length, slide).alias("_window"), *keys)
-            .agg(*[expr.alias(name) for name, expr in aggs.items()])
-            .select(F.col("_window.start").alias("window_start"),
-                    F.col("_window.end").alias("window_end"), *keys, *aggs))
-
-
-def merge_window_partials(partials: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Combine partial rows of :func:`window_aggregate` that share a window and key."""
-    aggs = [F.sum("count").alias("count")]
-    cols = set(partials.columns)
-    if "revenue" in cols:
-        aggs.append(F.sum("revenue").alias("revenue"))
-    if "rep" in cols:
-        aggs.append(F.min("rep").alias("rep"))
-    return (partials.groupBy("window_start", "window_end", *keys).agg(*aggs))
+        aggs.append(representative(rep_order, rep_payload).alias("rep"))
+    partial = (events
+               .groupBy(F.window(ts, length, slide).alias("_window"), *keys)
+               .agg(*aggs)
+               .withColumns({"window_start": F.col("_window.start"),
+                             "window_end": F.col("_window.end")}))
+    cols = ["window_start", "window_end", *keys, "count"]
+    if revenue:
+        cols += exact_sum_columns("revenue") if partial_sums else [finish_exact_sum("revenue")]
+    if rep_order:
+        cols.append("rep")
+    return partial.select(*cols)
 
 
 def unpack_representative(df: DataFrame,

@@ -164,10 +164,10 @@ def batch_totals(screened: DataFrame, interval: str = W.EVENT_BATCH) -> DataFram
             .groupBy(W.batch_end("timestamp", interval).alias("batch_time"))
             .agg(F.count(F.lit(1)).alias("messages"),
                  F.count("reject_reason").alias("rejected"),
-                 F.coalesce(F.sum(revenue), F.lit(0.0)).alias("revenue"))
+                 *W.exact_sum_parts(revenue, "revenue"))
             .select("batch_time", "messages",
                     (F.col("messages") - F.col("rejected")).alias("accepted"),
-                    "rejected", "revenue"))
+                    "rejected", W.finish_exact_sum("revenue")))
 
 
 def batch_event_totals(spark: SparkSession, tables_dir: str) -> DataFrame:

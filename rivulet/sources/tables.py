@@ -48,12 +48,26 @@ def table_path(tables_dir: str, name: str) -> str:
     return f"{tables_dir.rstrip('/')}/{name}.parquet"
 
 
-def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
+def spread(df: DataFrame) -> DataFrame:
+    """Give a scan at least as many tasks as the session has cores.
+
+    A table stored as a few large row groups scans in a few tasks, which
+    would leave most cores idle in the CPU-heavy steps after it (JSON
+    parsing, tokenizing).  Large inputs already have more splits than cores
+    and pass through unchanged.
+    """
+    target = df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(target) if df.rdd.getNumPartitions() < target else df
+
+
+def read_table(spark: SparkSession, tables_dir: str, name: str,
+               spread_scan: bool = True) -> DataFrame:
     """Batch read of ``<tables_dir>/<name>.parquet``, with its schema when known."""
     reader = spark.read
     if name in SCHEMAS:
         reader = reader.schema(SCHEMAS[name])
-    return reader.parquet(table_path(tables_dir, name))
+    df = reader.parquet(table_path(tables_dir, name))
+    return spread(df) if spread_scan and name != "blocked_words" else df
 
 
 def stream_table(spark: SparkSession, tables_dir: str, name: str,

@@ -28,6 +28,7 @@ from rivulet.operators import windows as W
 from rivulet.operators import words as WD
 from rivulet.operators.limits import preview_per_group
 from rivulet.plans.messages import ARRIVAL_ORDER, EVENT_KEYS, RESULT_COLUMNS, quarantined
+from rivulet.sources.tables import spread
 from rivulet.streaming import sinks
 
 HOUR = "hour"
@@ -76,19 +77,19 @@ def start_event_window_job(messages: DataFrame, out_dir: str, checkpoint_dir: st
     * ``quarantine``: rejected messages with reason and raw bytes, per batch;
     * ``preview``: up to ``preview_rows`` updated rows of each window, per batch.
     """
-    screened = E.screen(messages)
     out = out_dir.rstrip("/")
 
-    def process(batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
+    def process(raw: DataFrame, batch_id: int) -> None:
+        batch = E.screen(spread(raw)).persist()
         sinks.overwrite_batch(quarantined(batch), f"{out}/quarantine", batch_id)
         events = E.with_revenue(E.public(E.decode(batch, default_price=revenue)))
         partial = W.window_aggregate(events, "timestamp", EVENT_KEYS, length, slide,
-                                     revenue=revenue,
+                                     revenue=revenue, partial_sums=True,
                                      rep_order=ARRIVAL_ORDER if revenue else None)
         partial = partial.withColumn(HOUR, hour_of("window_start"))
         sinks.merge_into(partial, f"{out}/windows", WINDOW_KEY, HOUR, batch_id,
-                         sums=["count", "revenue"] if revenue else ["count"],
+                         sums=["count", *W.exact_sum_columns("revenue")] if revenue
+                         else ["count"],
                          mins=["rep"] if revenue else [], carry=["window_end"])
         if preview_rows:
             touched = partial.select(*WINDOW_KEY, HOUR)
@@ -102,7 +103,7 @@ def start_event_window_job(messages: DataFrame, out_dir: str, checkpoint_dir: st
         if on_batch_written:
             on_batch_written(batch_id)
 
-    return _start(screened, process, checkpoint_dir, trigger, name)
+    return _start(messages, process, checkpoint_dir, trigger, name)
 
 
 def _null_safe_on(left: DataFrame, right: DataFrame) -> Column:
@@ -116,6 +117,7 @@ def read_event_windows(spark: SparkSession, out_dir: str, revenue: bool = True)
     """Current window results of :func:`start_event_window_job`."""
     df = sinks.read_table(spark, f"{out_dir.rstrip('/')}/windows")
     if revenue:
+        df = df.withColumn("revenue", W.finish_exact_sum("revenue"))
         return W.unpack_representative(df).select(*RESULT_COLUMNS)
     return df.select("window_start", "window_end", "id", "time", "count")
 
@@ -147,7 +149,7 @@ def start_file_word_count_job(lines: DataFrame, out_dir: str, checkpoint_dir: st
     out = out_dir.rstrip("/")
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        labelled = W.with_batch_time(batch, "file_mtime", interval)
+        labelled = W.with_batch_time(spread(batch), "file_mtime", interval)
         counts = WD.count_words(WD.tokenize(labelled, keep=["batch_time"]))
         counts = counts.withColumn(HOUR, hour_of("batch_time")).persist()
         sinks.merge_into(counts, f"{out}/counts", ["batch_time", "word"], HOUR, batch_id,
@@ -198,7 +200,7 @@ def start_recoverable_word_count_job(lines: DataFrame, blocked: DataFrame, out_d
 
     def process(batch: DataFrame, batch_id: int) -> None:
         replace = replace_from is not None and batch_id == replace_from
-        labelled = W.with_batch_time(batch, "recv_ts", interval)
+        labelled = W.with_batch_time(spread(batch), "recv_ts", interval)
         lines_per_batch = labelled.groupBy("batch_time").agg(F.count(F.lit(1)).alias("lines"))
         flagged = WD.flag_blocked(WD.count_words(WD.tokenize(labelled, keep=["batch_time"])),
                                   block).persist()

@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import json
 import math
+from decimal import Decimal
 from collections import defaultdict
 
 import pyarrow.parquet as pq
@@ -127,21 +128,22 @@ def key_text(v):
 
 def window_results(rows):
     """(window_start_us, id, time) -> dict(count, revenue, name, price, tags, window_end)."""
-    groups = defaultdict(lambda: {"count": 0, "revenue": 0.0, "first": None})
+    groups = defaultdict(lambda: {"count": 0, "revenue": Decimal(0), "first": None})
     for r in accepted(rows):
         e = r["event_dp"]
         order = (r["ts_us"], r["topic"], r["partition"], r["offset"])
         for start, end in windows_of(r["ts_us"]):
             g = groups[(start, e["id"], e["time"])]
             g["count"] += 1
-            g["revenue"] += revenue(e["price"])
+            g["revenue"] += Decimal(repr(revenue(e["price"])))
             g["window_end"] = end
             if g["first"] is None or order < g["first"][0]:
                 g["first"] = (order, e)
     out = {}
     for key, g in groups.items():
         e = g["first"][1]
-        out[key] = {"window_end": g["window_end"], "count": g["count"], "revenue": g["revenue"],
+        out[key] = {"window_end": g["window_end"], "count": g["count"],
+                    "revenue": float(g["revenue"]),
                     "name": e["name"], "price": e["price"], "tags": e["tags"]}
     return out
 
