@@ -36,18 +36,18 @@ def text_directory_stream(spark: SparkSession, directory: str, start_ts: str | N
                           max_files_per_trigger: int | None = None,
                           glob: str | None = None) -> DataFrame:
     """Streaming line rows ``path, line_no, file_mtime, line`` of new files."""
-    reader = spark.readStream.option("wholetext", "true")
+    reader = spark.readStream
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     if glob:
         reader = reader.option("pathGlobFilter", glob)
-    return _lines(reader.text(directory), start_ts)
+    return _lines(reader.text(directory, wholetext=True), start_ts)
 
 
 def text_directory(spark: SparkSession, directory: str, start_ts: str | None = None,
                    glob: str | None = None) -> DataFrame:
     """The same line rows, read once as a batch over the whole directory."""
-    reader = spark.read.option("wholetext", "true").option("recursiveFileLookup", "true")
+    reader = spark.read.option("recursiveFileLookup", "true")
     if glob:
         reader = reader.option("pathGlobFilter", glob)
-    return _lines(reader.text(directory), start_ts)
+    return _lines(reader.text(directory, wholetext=True), start_ts)
