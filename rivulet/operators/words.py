@@ -71,6 +71,17 @@ def drop_blocked(counts: DataFrame, blocked: DataFrame, word: str = "word") -> D
     return counts.join(_sized(right), F.col(word) == F.col("_blocked_word"), "left_anti")
 
 
+def _materialized(df: DataFrame) -> DataFrame:
+    """``df`` written once to the checkpoint folder, when the session has one.
+
+    The running total reads its input twice (bucket totals and rows); a
+    checkpoint keeps the upstream work from running twice.
+    """
+    if df.isStreaming or not df.sparkSession.sparkContext.getCheckpointDir():
+        return df
+    return df.checkpoint(eager=True)
+
+
 def running_total(per_batch: DataFrame, order: str, value: str, out: str,
                   bucket: str = "1 day") -> DataFrame:
     """Add ``out``: the sum of ``value`` over this and all earlier rows by ``order``.
@@ -78,10 +89,11 @@ def running_total(per_batch: DataFrame, order: str, value: str, out: str,
     A prefix sum in two levels so that no task holds every row: rows are
     grouped into time buckets, bucket totals (one row per bucket) get a
     running offset, and each bucket adds its own running sum to it.
-    ``order`` must be unique per row.
+    ``order`` must be unique per row.  The input (one row per batch, small
+    next to the data it summarises) is checkpointed first.
     """
     b = F.window(order, bucket).start
-    staged = per_batch.withColumn("_bucket", b)
+    staged = _materialized(per_batch.withColumn("_bucket", b))
     offsets = (staged.groupBy("_bucket").agg(F.sum(value).alias("_bucket_sum"))
                .withColumn("_offset", F.coalesce(
                    F.sum("_bucket_sum").over(
