@@ -13,7 +13,8 @@ def recommended_conf(shuffle_partitions: int = 200) -> dict[str, str]:
     * UTC session time zone: batch and window labels are epoch aligned.
     * AQE with partition coalescing and skew-join splitting: per-key skew
       (one account sends a tenth of all messages) is handled at run time.
-    * Strict JSON parsing is set per call, not globally.
+    * Strict JSON parsing and partition overwrite modes are set per call,
+      not globally.
     """
     return {
         "spark.sql.session.timeZone": "UTC",
@@ -21,9 +22,6 @@ def recommended_conf(shuffle_partitions: int = 200) -> dict[str, str]:
         "spark.sql.adaptive.enabled": "true",
         "spark.sql.adaptive.coalescePartitions.enabled": "true",
         "spark.sql.adaptive.skewJoin.enabled": "true",
-        "spark.sql.sources.partitionOverwriteMode": "dynamic",
-        "spark.sql.streaming.stateStore.providerClass":
-            "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
         "spark.ui.enabled": "false",
     }
 

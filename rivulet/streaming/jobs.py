@@ -86,19 +86,17 @@ def start_event_window_job(messages: DataFrame, out_dir: str, checkpoint_dir: st
         partial = W.window_aggregate(events, "timestamp", EVENT_KEYS, length, slide,
                                      revenue=revenue, partial_sums=True,
                                      rep_order=ARRIVAL_ORDER if revenue else None)
-        partial = partial.withColumn(HOUR, hour_of("window_start"))
-        sinks.merge_into(partial, f"{out}/windows", WINDOW_KEY, HOUR, batch_id,
-                         sums=["count", *W.exact_sum_columns("revenue")] if revenue
-                         else ["count"],
-                         mins=["rep"] if revenue else [], carry=["window_end"])
-        if preview_rows:
-            touched = partial.select(*WINDOW_KEY, HOUR)
-            current = read_event_windows(batch.sparkSession, out, revenue).withColumn(
-                HOUR, hour_of("window_start"))
-            updated = current.join(touched, _null_safe_on(current, touched), "left_semi")
+        partial = partial.withColumn(HOUR, hour_of("window_start")).persist()
+        written = sinks.merge_into(partial, f"{out}/windows", WINDOW_KEY, HOUR, batch_id,
+                                   sums=["count", *W.exact_sum_columns("revenue")] if revenue
+                                   else ["count"],
+                                   mins=["rep"] if revenue else [], carry=["window_end"])
+        if preview_rows and written is not None:
+            rows = finish_event_windows(written, revenue)
             sinks.overwrite_batch(
-                preview_per_group(updated.drop(HOUR), ["window_start"], preview_rows,
-                                  ["id", "time"]), f"{out}/preview", batch_id)
+                preview_per_group(rows, ["window_start"], preview_rows, ["id", "time"]),
+                f"{out}/preview", batch_id)
+        partial.unpersist()
         batch.unpersist()
         if on_batch_written:
             on_batch_written(batch_id)
@@ -106,22 +104,20 @@ def start_event_window_job(messages: DataFrame, out_dir: str, checkpoint_dir: st
     return _start(messages, process, checkpoint_dir, trigger, name)
 
 
-def _null_safe_on(left: DataFrame, right: DataFrame) -> Column:
-    cond = left[HOUR] == right[HOUR]
-    for c in WINDOW_KEY:
-        cond = cond & left[c].eqNullSafe(right[c])
-    return cond
-
-
-def read_event_windows(spark: SparkSession, out_dir: str, revenue: bool = True) -> DataFrame:
-    """Current window results of :func:`start_event_window_job`."""
-    df = sinks.read_table(spark, f"{out_dir.rstrip('/')}/windows")
+def finish_event_windows(df: DataFrame, revenue: bool = True) -> DataFrame:
+    """Result rows from stored window rows: revenue as a double, representative unpacked."""
     if revenue:
         df = df.withColumn("revenue", W.finish_exact_sum("revenue"))
         return W.unpack_representative(df).select(*RESULT_COLUMNS)
     return df.select("window_start", "window_end", "id", "time", "count")
 
 
+def read_event_windows(spark: SparkSession, out_dir: str, revenue: bool = True) -> DataFrame:
+    """Current window results of :func:`start_event_window_job`."""
+    return finish_event_windows(sinks.read_table(spark, f"{out_dir.rstrip('/')}/windows"),
+                                revenue)
+
+
 def read_quarantine(spark: SparkSession, out_dir: str) -> DataFrame:
     return spark.read.parquet(f"{out_dir.rstrip('/')}/quarantine")
 
