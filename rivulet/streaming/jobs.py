@@ -148,12 +148,12 @@ def start_file_word_count_job(lines: DataFrame, out_dir: str, checkpoint_dir: st
         labelled = W.with_batch_time(spread(batch), "file_mtime", interval)
         counts = WD.count_words(WD.tokenize(labelled, keep=["batch_time"]))
         counts = counts.withColumn(HOUR, hour_of("batch_time")).persist()
-        sinks.merge_into(counts, f"{out}/counts", ["batch_time", "word"], HOUR, batch_id,
-                         sums=["count"])
-        if preview_rows:
-            sinks.overwrite_batch(
-                preview_per_group(counts.drop(HOUR), ["batch_time"], preview_rows, ["word"]),
-                f"{out}/preview", batch_id)
+        written = sinks.merge_into(counts, f"{out}/counts", ["batch_time", "word"], HOUR,
+                                   batch_id, sums=["count"])
+        if preview_rows and written is not None:
+            rows = written.select("batch_time", "word", "count")
+            sinks.overwrite_batch(preview_per_group(rows, ["batch_time"], preview_rows, ["word"]),
+                                  f"{out}/preview", batch_id)
         counts.unpersist()
         if on_batch_written:
             on_batch_written(batch_id)

@@ -69,6 +69,10 @@ def test_directory_stream_equals_batch(spark, text_dir):
     assert rows(got) == rows(want.select("batch_time", "word", "count"))
     preview = J.read_preview(spark, f"{base}/out")
     assert preview.count() > 0
+    final = {(r["batch_time"], r["word"]): r["count"] for r in got.collect()}
+    for r in preview.collect():
+        if r["batch_id"] == preview.agg(F.max("batch_id")).first()[0]:
+            assert final[(r["batch_time"], r["word"])] == r["count"]
 
 
 def _split(spark, tables_dir, name, ts, target, parts):
