@@ -105,7 +105,7 @@ def with_composite_keys(events: DataFrame) -> DataFrame:
     """The two legacy text keys: id and time run together, and comma-joined.
 
     A null part reads ``null``.  The run-together key lets (1, 23) and
-    (12, 3) collide, which the original count job did.
+    (12, 3) collide, as legacy count-job output did.
     """
     i, t = int_text(F.col("id")), int_text(F.col("time"))
     return events.withColumns({

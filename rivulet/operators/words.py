@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from rivulet.functions.text import split_tokens
 from rivulet.operators.windows import approx_distinct
 
-#: The original job's blocklist.
+#: The default blocklist of the recoverable word count.
 DEFAULT_BLOCKLIST = ("a", "b", "c")
 
 #: Largest blocklist joined by broadcast; a longer list is shuffle joined.

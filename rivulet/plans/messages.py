@@ -114,7 +114,7 @@ def windowed_revenue(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def render_lines(results: DataFrame) -> DataFrame:
-    """One text line per result row, in the original record format.
+    """One text line per result row, in the legacy record format.
 
     ``UserAggregate [getRevenue()=R, getCount()=C, getId()=I, getName()=N,
     getPrice()=P, getTags()=G, getTime()=X]`` with nulls written ``null``;
