@@ -66,11 +66,12 @@ def line_links(lines: DataFrame, similarity: float = 0.8) -> DataFrame:
     """Candidate pairs ``a``, ``b`` whose shingle sets have at least this Jaccard similarity."""
     pairs = candidate_pairs(lines).checkpoint()
     asked = pairs.select(F.explode(F.array("a", "b"))).distinct().checkpoint()
-    sets = rows_by_id(lines, asked, "line_id").groupBy("line_id").agg(F.first("line").alias("line")).select(
-        "line_id", _shingles(F.col("line")).alias("shingles"))
+    texts = rows_by_id(lines, asked, "line_id").groupBy("line_id").agg(F.first("line").alias("line"))
+    # Texts move, not their sets, which are several times as large.
+    sets = (pairs.join(texts.toDF("a", "one"), "a").join(texts.toDF("b", "two"), "b")
+            .select("a", "b", _shingles(F.col("one")).alias("one"), _shingles(F.col("two")).alias("two")))
     shared = F.size(F.array_intersect("one", "two"))
-    return (pairs.join(sets.toDF("a", "one"), "a").join(sets.toDF("b", "two"), "b")
-            .where(shared >= similarity * (F.size("one") + F.size("two") - shared)).select("a", "b"))
+    return sets.where(shared >= similarity * (F.size("one") + F.size("two") - shared)).select("a", "b")
 
 
 def line_groups(docs: DataFrame, similarity: float = 0.8, id_col: str = "doc_id",
