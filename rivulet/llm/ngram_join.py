@@ -112,9 +112,10 @@ def _gram_rows(docs: DataFrame, width: int) -> DataFrame:
         for batch in batches:
             for doc, text in zip(batch["doc_id"], batch["text"]):
                 grams = ngram_digests(text, width)
-                yield pd.DataFrame({"doc": doc, "n": len(grams), "gram": grams.view(np.int64)})
+                yield pd.DataFrame({"doc": [doc], "n": [len(grams)], "grams": [grams.view(np.int64)]})
 
-    return docs.mapInPandas(list_grams, "doc long, n long, gram long")
+    listed = docs.mapInPandas(list_grams, "doc long, n long, grams array<long>").checkpoint()
+    return listed.select("doc", "n", F.explode("grams").alias("gram"))
 
 
 def _least_overlap(n_one: Column, n_two: Column, percent: int) -> Column:
@@ -186,10 +187,10 @@ def similar_documents(docs: DataFrame, width: int = 5, percent: int = 80,
     profiles = _profiles(texts, width, percent).checkpoint()
     full = profiles.where("n > 0 and doc_id is not null")
     firsts = full.groupBy("same").agg(F.min("doc_id").alias("first"))
-    keyed = full.select("same", F.explode("keys").alias("key"))
-    shared = keyed.groupBy("key").agg(F.min("same").alias("low"), F.max("same").alias("high")).where("low < high")
-    close = keyed.join(shared.select("key"), "key", "left_semi").select("same").distinct()
-    asked = firsts.join(close, "same", "left_semi").select("first").checkpoint()
+    distinct = rows_by_id(full, firsts.select("first").checkpoint(), "doc_id")
+    keyed = distinct.select("doc_id", F.explode("keys").alias("key"))
+    shared = keyed.groupBy("key").count().where("count > 1")
+    asked = keyed.join(shared, "key", "left_semi").select("doc_id").distinct().checkpoint()
     ordered = _rarest_first(_gram_rows(rows_by_id(texts, asked, "doc_id"), width), percent).checkpoint()
     groups = connected_components(_document_links(ordered, percent))
     named = firsts.join(groups, firsts["first"] == groups["node"], "left").select(
