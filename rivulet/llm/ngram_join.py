@@ -21,7 +21,7 @@ from math import ceil, lgamma, log
 import numpy as np
 import pandas as pd
 import xxhash
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rivulet.llm.components import connected_components
@@ -189,8 +189,9 @@ def similar_documents(docs: DataFrame, width: int = 5, percent: int = 80,
     firsts = full.groupBy("same").agg(F.min("doc_id").alias("first"))
     distinct = rows_by_id(full, firsts.select("first").checkpoint(), "doc_id")
     keyed = distinct.select("doc_id", F.explode("keys").alias("key"))
-    shared = keyed.groupBy("key").count().where("count > 1")
-    asked = keyed.join(shared, "key", "left_semi").select("doc_id").distinct().checkpoint()
+    in_key = Window.partitionBy("key").orderBy("doc_id")  # neighbours alone, so no group is held
+    asked = (keyed.select("doc_id", F.coalesce(F.lag("doc_id").over(in_key), F.lead("doc_id").over(in_key)).alias("other"))
+             .where("other is not null").select("doc_id").distinct().checkpoint())
     ordered = _rarest_first(_gram_rows(rows_by_id(texts, asked, "doc_id"), width), percent).checkpoint()
     groups = connected_components(_document_links(ordered, percent))
     named = firsts.join(groups, firsts["first"] == groups["node"], "left").select(

@@ -56,7 +56,8 @@ def packed_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
     checkpoint_root(spark)
     pieces = packing.token_pieces(_table(spark, tables_dir, "documents"), _tokenizer("word_bpe_49k.json"))
     digests = pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens")
-    return packing.pack_pieces(digests.checkpoint())
+    return packing.pack_pieces(digests.checkpoint()).select(
+        "doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset")
 
 
 def near_duplicate_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
