@@ -17,7 +17,7 @@ import numpy as np
 #: Unicode White_Space, which the tokenizers' ``\s`` matches.
 _SPACE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 #: Words held per task; later new words are encoded again when they recur.
-MAX_WORDS = 600_000
+MAX_WORDS = 1_000_000
 
 
 class WordEncoder:
@@ -83,8 +83,8 @@ class WordEncoder:
         runs = [w for w in words if w not in alone_set]
         out = {w: tuple(e.ids) for w, e in
                zip(alone, self._tokenizer.encode_batch(alone, add_special_tokens=False))}
-        for at in range(0, len(runs), 4096):
-            part = runs[at:at + 4096]
+        for at in range(0, len(runs), 64):
+            part = runs[at:at + 64]
             found = self._tokenizer.encode(self._glue.join(part), add_special_tokens=False)
             ends = np.cumsum([len(w) + len(self._glue) for w in part])
             starts = np.fromiter((o[0] for o in found.offsets), np.int64, len(found.ids))
@@ -112,4 +112,4 @@ def _affixes(spec: dict) -> bool:
 def _drops_space(spec: dict) -> bool:
     """Whether white space only separates words, as a removed split pattern without it."""
     split = next(p for p in spec["pre_tokenizer"]["pretokenizers"] if p["type"] == "Split")
-    return split["behavior"] == "Removed" and split["invert"] and "[^\\s" in str(split["pattern"])
+    return split["behavior"] == "Removed" and split["invert"] and "[^\\s" in split["pattern"].get("Regex", "")
