@@ -54,12 +54,11 @@ def gram_counts(text: str | None) -> np.ndarray | None:
 class CentroidModel:
     """Centroids of every language over weighted n-gram vectors."""
 
-    def __init__(self, langs: list[str], texts: list[np.ndarray], centroids: int = 4, rounds: int = 12):
-        """``texts`` holds the gram counts of labelled texts, ``langs`` their languages."""
-        counts = np.array(texts).reshape(-1, BUCKETS)
-        seen = (counts > 0).sum(axis=0)
-        self.idf = (np.log((1 + len(counts)) / (1 + seen)) + 1).astype(np.float32)
-        vectors = self.weigh(counts)
+    def __init__(self, langs: list[str], texts: np.ndarray, centroids: int = 4, rounds: int = 12):
+        """``texts`` holds the gram counts of labelled texts, ``langs`` their languages; the counts are used up."""
+        seen = np.count_nonzero(texts, axis=0)
+        self.idf = (np.log((1 + len(texts)) / (1 + seen)) + 1).astype(np.float32)
+        vectors = self.weigh(texts)
         self.langs, parts = [], []
         for lang in sorted(set(langs)):
             own = vectors[[x == lang for x in langs]]
@@ -68,8 +67,11 @@ class CentroidModel:
         self.centroids = np.concatenate(parts) if parts else np.zeros((0, BUCKETS), dtype=np.float32)
 
     def weigh(self, counts: np.ndarray) -> np.ndarray:
-        vectors = np.log1p(counts, dtype=np.float32) * self.idf
-        return vectors / np.maximum(np.linalg.norm(vectors, axis=-1, keepdims=True), 1e-9)
+        """Turn float counts into unit vectors, in place."""
+        np.log1p(counts, out=counts)
+        counts *= self.idf
+        counts /= np.maximum(np.sqrt(np.einsum("ij,ij->i", counts, counts)), 1e-9)[:, None]
+        return counts
 
     def predict(self, texts: list[str | None]) -> list[tuple[str, float]]:
         """Language and cosine of every text; ``und`` and 0 for null or letterless texts."""
@@ -78,7 +80,7 @@ class CentroidModel:
             counts = [gram_counts(t) for t in texts[at:at + 64]]
             full = [i for i, c in enumerate(counts) if c is not None]
             if full:
-                cosines = self.weigh(np.array([counts[i] for i in full])) @ self.centroids.T
+                cosines = self.weigh(np.array([counts[i] for i in full], dtype=np.float32)) @ self.centroids.T
                 for i, best, row in zip(full, cosines.argmax(axis=1).tolist(), cosines):
                     out[at + i] = (self.langs[best], min(1.0, max(0.0, float(row[best]))))
         return out
@@ -110,7 +112,7 @@ def fit_centroids(labelled: DataFrame, per_language: int = 300, centroids: int =
     rows = labelled.where(F.col(lang_col).isNotNull() & F.col(text_col).isNotNull())
     sizes = {r[0]: r[1] for r in rows.groupBy(F.col(lang_col)).count().collect()}
     if not sizes:
-        return CentroidModel([], [])
+        return CentroidModel([], np.zeros((0, BUCKETS), dtype=np.float32))
     # Thin out by digest before texts move: twice the bound, or all.
     share = F.create_map(*[F.lit(x) for lang, n in sizes.items() for x in (lang, min(1.0, 2 * per_language / n))])
     order = F.xxhash64(text_col)
@@ -130,13 +132,11 @@ def fit_centroids(labelled: DataFrame, per_language: int = 300, centroids: int =
                 .dropDuplicates(["lang", "digest"]))
     sample = distinct.selectExpr("*", "row_number() over (partition by lang order by digest) as place").where(
         F.col("place") <= per_language)
-    langs, texts = [], []
+    langs, texts = [], np.zeros((per_language * len(sizes), BUCKETS), dtype=np.float32)
     for row in sample.orderBy("lang", "digest").toLocalIterator():
-        vector = np.zeros(BUCKETS, dtype=np.float32)
-        vector[row.grams] = row.counts
+        texts[len(langs)][row.grams] = row.counts
         langs.append(row.lang)
-        texts.append(vector)
-    return CentroidModel(langs, texts, centroids)
+    return CentroidModel(langs, texts[:len(langs)], centroids)
 
 
 def language(text: Column, model: CentroidModel, spark) -> Column:

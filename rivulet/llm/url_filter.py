@@ -9,9 +9,9 @@ with one binary search, and confirm each hit against the stored string.
 from __future__ import annotations
 
 import atexit
-import hashlib
 import shutil
 import tempfile
+import uuid
 from collections.abc import Iterable
 from functools import lru_cache
 from pathlib import Path
@@ -97,7 +97,7 @@ def _open_rules(path: str) -> RuleFile:
 def ship_rules(spark: SparkSession, rules: Iterable[tuple[str, str]]) -> str:
     """Send the rules to all executors; returns the name to judge URLs with."""
     content = write_rules(rules)
-    name = f"url-rules-{hashlib.sha256(content).hexdigest()[:24]}"
+    name = f"url-rules-{uuid.uuid4().hex}"  # Spark takes each name once
     folder = tempfile.mkdtemp(prefix="url-rules-")
     atexit.register(shutil.rmtree, folder, ignore_errors=True)
     path = Path(folder) / name
