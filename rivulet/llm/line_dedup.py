@@ -33,7 +33,8 @@ def candidate_pairs(lines: DataFrame) -> DataFrame:
     A signature's shingles are the ``WIDE`` bytes that begin at each space, or,
     in a line with few spaces, at each byte.  In each band's group a line is
     compared with the first and with the one before it, so the pairs stay in
-    proportion to the lines however large a group is.
+    proportion to the lines however large a group is.  A group is sorted by the
+    next band, which puts lines that agree on both side by side.
     """
     raw = lines.select("line_id", F.concat(F.lit(" "), "line").cast("binary").alias("raw"),
                        (F.size(F.split("line", " ")) * 2 * WIDE < F.length("line")).alias("dense"))
@@ -44,13 +45,15 @@ def candidate_pairs(lines: DataFrame) -> DataFrame:
     masks = [(0x9E3779B97F4A7C15 * (2 * i + 1) ^ 0xD1B54A32D192ED03 * (i + 7)) % (1 << 63) for i in range(BANDS * ROWS)]
     signature = shingles.groupBy("line_id").agg(
         *[F.min(F.col("h").bitwiseXOR(F.lit(m))).alias(f"m{i}") for i, m in enumerate(masks)])
-    bands = F.array(*[F.xxhash64(F.lit(b), *[f"m{b * ROWS + r}" for r in range(ROWS)]) for b in range(BANDS)])
-    group = Window.partitionBy("band").orderBy("line_id")
-    near = signature.select("line_id", F.explode(bands).alias("band")).select(
-        F.col("line_id").alias("b"), F.lag("line_id").over(group).alias("previous"),
+    keys = [F.xxhash64(F.lit(b), *[f"m{b * ROWS + r}" for r in range(ROWS)]) for b in range(BANDS)]
+    bands = F.array(*[F.struct(keys[b].alias("band"), keys[b - 1].alias("next")) for b in range(BANDS)])
+    group = Window.partitionBy("band").orderBy("next", "line_id")
+    near = signature.select("line_id", F.inline(bands)).select(
+        "line_id", F.lag("line_id").over(group).alias("previous"),
         F.first("line_id").over(group.rowsBetween(Window.unboundedPreceding, 0)).alias("first"))
     return (near.where("previous is not null")
-            .select(F.explode(F.array("previous", "first")).alias("a"), "b").distinct())
+            .select("line_id", F.explode(F.array("previous", "first")).alias("other"))
+            .select(F.least("line_id", "other").alias("a"), F.greatest("line_id", "other").alias("b")).distinct())
 
 
 def _shingles(line: Column) -> Column:
