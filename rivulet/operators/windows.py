@@ -65,13 +65,13 @@ EXACT_SUM_TYPE = "decimal(38,10)"
 def exact_sum_parts(value: Column, name: str) -> list[Column]:
     """Aggregates of a sum that does not depend on the order rows are added in.
 
-    Values that a ``decimal(38,10)`` holds exactly are summed as decimals;
-    any other value (too small, too large, too many digits) is summed as a
-    double.  :func:`finish_exact_sum` adds the two parts.  Both parts also
+    Values below 1e15 that a ``decimal(38,10)`` holds exactly are summed as
+    decimals, which 10^13 of them cannot overflow; any other value (too small,
+    too large, too many digits) is summed as a double.  :func:`finish_exact_sum` adds the two parts.  Both parts also
     add up across partial results (micro-batches).
     """
     exact = value.try_cast(EXACT_SUM_TYPE)
-    fits = exact.isNotNull() & (exact.cast("double") == value)
+    fits = exact.isNotNull() & (exact.cast("double") == value) & (F.abs(value) < 1e15)
     return [F.sum(F.when(fits, exact)).alias(f"_{name}_exact"),
             F.sum(F.when(~fits, value)).alias(f"_{name}_rest")]
 
@@ -126,7 +126,7 @@ def unpack_representative(df: DataFrame,
     return df.withColumns({c: F.col(f"rep.{c}") for c in payload}).drop("rep")
 
 
-def approx_distinct(column: str, lg_k: int = 16):
+def approx_distinct(column: Column | str, lg_k: int = 16):
     """Mergeable distinct-count estimate of the non-null values of ``column``.
 
     A DataSketches HLL sketch: below a few thousand values it keeps exact

@@ -16,13 +16,11 @@ from pyspark.sql import functions as F
 
 from rivulet.functions.text import split_tokens
 from rivulet.operators.windows import approx_distinct
+from rivulet.session import checkpoint_root
 
 #: The default blocklist of the recoverable word count.
 DEFAULT_BLOCKLIST = ("a", "b", "c")
 
-#: Largest blocklist joined by broadcast; a longer list is shuffle joined.
-MAX_BROADCAST_BLOCKLIST = 1_000_000
-
 
 def tokenize(lines: DataFrame, line: str = "line", keep: Sequence[str] = ()) -> DataFrame:
     """One row per token: ``*keep, pos`` (1-based) and ``token``."""
@@ -50,17 +48,10 @@ def blocklist(spark_or_df, words: Sequence[str] | DataFrame = DEFAULT_BLOCKLIST)
     return spark.createDataFrame([(w,) for w in dict.fromkeys(words)], "word string")
 
 
-def _sized(blocked: DataFrame, max_rows: int = MAX_BROADCAST_BLOCKLIST) -> DataFrame:
-    """Broadcast hint for the blocklist when its checked size allows it."""
-    if blocked.isStreaming:
-        return blocked
-    return F.broadcast(blocked) if blocked.count() <= max_rows else blocked
-
-
 def flag_blocked(counts: DataFrame, blocked: DataFrame, word: str = "word") -> DataFrame:
     """Add ``blocked``: whether the word equals a blocked word (exact, case-sensitive)."""
     flags = blocked.select(F.col("word").alias("_blocked_word")).withColumn("_hit", F.lit(True))
-    joined = counts.join(_sized(flags), F.col(word) == F.col("_blocked_word"), "left")
+    joined = counts.join(flags, F.col(word) == F.col("_blocked_word"), "left")
     return (joined.withColumn("blocked", F.coalesce(F.col("_hit"), F.lit(False)))
             .drop("_blocked_word", "_hit"))
 
@@ -68,18 +59,31 @@ def flag_blocked(counts: DataFrame, blocked: DataFrame, word: str = "word") -> D
 def drop_blocked(counts: DataFrame, blocked: DataFrame, word: str = "word") -> DataFrame:
     """Rows whose word is not blocked; an anti join against the blocklist."""
     right = blocked.select(F.col("word").alias("_blocked_word"))
-    return counts.join(_sized(right), F.col(word) == F.col("_blocked_word"), "left_anti")
+    return counts.join(right, F.col(word) == F.col("_blocked_word"), "left_anti")
 
 
-def _materialized(df: DataFrame) -> DataFrame:
-    """``df`` written once to the checkpoint folder, when the session has one.
+def flagged_tokens(lines: DataFrame, blocked: DataFrame) -> DataFrame:
+    """``batch_time, token, count, lines, blocked`` of labelled lines, in one pass.
 
-    The running total reads its input twice (bucket totals and rows); a
-    checkpoint keeps the upstream work from running twice.
+    ``lines`` counts a line at its first token.  A line without tokens counts
+    at the null token, so every batch holding a line has a row.
     """
-    if df.isStreaming or not df.sparkSession.sparkContext.getCheckpointDir():
-        return df
-    return df.checkpoint(eager=True)
+    exploded = lines.select(
+        "batch_time",
+        F.posexplode_outer(split_tokens(F.col("line"))).alias("pos", "token"))
+    per_token = exploded.groupBy("batch_time", "token").agg(
+        F.count("token").alias("count"),
+        F.count(F.when(F.col("pos").isNull() | (F.col("pos") == 0), F.lit(1))).alias("lines"))
+    return flag_blocked(per_token, blocked, word="token")
+
+
+def batch_metrics(tokens: DataFrame) -> DataFrame:
+    """``batch_time, lines, tokens, dropped, distinct_kept`` from :func:`flagged_tokens` rows."""
+    return tokens.groupBy("batch_time").agg(
+        F.sum("lines").alias("lines"),
+        F.sum("count").alias("tokens"),
+        F.sum(F.when(F.col("blocked"), F.col("count")).otherwise(0)).alias("dropped"),
+        F.count(F.when(F.col("token").isNotNull() & ~F.col("blocked"), F.lit(1))).alias("distinct_kept"))
 
 
 def running_total(per_batch: DataFrame, order: str, value: str, out: str,
@@ -93,7 +97,8 @@ def running_total(per_batch: DataFrame, order: str, value: str, out: str,
     next to the data it summarises) is checkpointed first.
     """
     b = F.window(order, bucket).start
-    staged = _materialized(per_batch.withColumn("_bucket", b))
+    checkpoint_root(per_batch.sparkSession)
+    staged = per_batch.withColumn("_bucket", b).checkpoint()
     offsets = (staged.groupBy("_bucket").agg(F.sum(value).alias("_bucket_sum"))
                .withColumn("_offset", F.coalesce(
                    F.sum("_bucket_sum").over(
@@ -153,4 +158,5 @@ def approx_distinct_words(tokens: DataFrame, by: str = "batch_time",
     """``by, tokens, distinct_est``: exact token total and a sketch estimate of distinct tokens."""
     return tokens.groupBy(by).agg(
         F.count(F.lit(1)).alias("tokens"),
-        approx_distinct(token, lg_k).alias("distinct_est"))
+        # The sketch skips empty strings, so no token may be one.
+        approx_distinct(F.concat(F.lit("="), F.col(token)), lg_k).alias("distinct_est"))

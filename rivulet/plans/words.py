@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 from rivulet.operators import windows as W
 from rivulet.operators import words as WD
 from rivulet.operators.limits import preview_per_group
-from rivulet.functions.text import split_tokens
 from rivulet.sources.tables import read_table
 
 
@@ -81,33 +80,10 @@ def socket_kept_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def batch_balance(lines: DataFrame, blocked: DataFrame) -> DataFrame:
-    """Per batch of labelled lines: lines, tokens, kept, dropped, distinct kept.
-
-    One pass over the lines: ``posexplode_outer`` keeps a row for a line
-    without tokens, so every batch holding a line has a row.  Tokens are
-    counted per (batch, token) with map side combining, flagged against the
-    blocklist, then summed per batch.
-    """
-    exploded = lines.select(
-        "batch_time",
-        F.posexplode_outer(split_tokens(F.col("line"))).alias("pos", "token"))
-    per_token = exploded.groupBy("batch_time", "token").agg(
-        F.count("token").alias("count"),
-        F.count(F.when(F.col("pos").isNull() | (F.col("pos") == 0), F.lit(1))).alias("_lines"))
-    flagged = WD.flag_blocked(per_token, blocked, word="token")
-    zero = F.lit(0).cast("bigint")
-    per_batch = flagged.groupBy("batch_time").agg(
-        F.sum("_lines").alias("lines"),
-        F.sum("count").alias("tokens"),
-        F.coalesce(F.sum(F.when(F.col("blocked"), F.col("count"))), zero).alias("dropped"),
-        F.count(F.when(F.col("token").isNotNull() & ~F.col("blocked"), F.lit(1)))
-        .alias("distinct_kept"))
-    return per_batch.select(
-        "batch_time", F.col("lines").cast("bigint").alias("lines"),
-        F.col("tokens").cast("bigint").alias("tokens"),
-        (F.col("tokens") - F.col("dropped")).cast("bigint").alias("kept"),
-        F.col("dropped").cast("bigint").alias("dropped"),
-        F.col("distinct_kept").cast("bigint").alias("distinct_kept"))
+    """Per batch of labelled lines: lines, tokens, kept, dropped, distinct kept."""
+    return WD.batch_metrics(WD.flagged_tokens(lines, blocked)).select(
+        "batch_time", "lines", "tokens", (F.col("tokens") - F.col("dropped")).alias("kept"),
+        "dropped", "distinct_kept")
 
 
 def dropped_totals(balance: DataFrame) -> DataFrame:

@@ -72,13 +72,12 @@ def read_table(spark: SparkSession, tables_dir: str, name: str,
 
 def stream_table(spark: SparkSession, tables_dir: str, name: str,
                  max_files_per_trigger: int | None = None, glob: str | None = None) -> DataFrame:
-    """Replay ``<name>.parquet`` files under ``tables_dir`` as a stream.
+    """Replay ``<name>.parquet`` under ``tables_dir`` as a stream.
 
-    ``tables_dir`` may hold the single table file, or a folder of part
-    files that arrive over time (``glob``, default ``<name>*.parquet``).
+    The table may be one file, a folder of part files, or files that arrive
+    over time under names that ``glob`` (default ``<name>*.parquet``) matches.
     """
-    reader = (spark.readStream.schema(SCHEMAS[name])
-              .option("pathGlobFilter", glob or f"{name}*.parquet"))
+    reader = spark.readStream.schema(SCHEMAS[name])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.parquet(tables_dir)
+    return reader.parquet(f"{tables_dir.rstrip('/')}/{glob or f'{name}*.parquet'}")

@@ -7,19 +7,20 @@ matching ``read_*`` functions read the result tables back.
 
 The jobs keep their running results in tables rather than in the state
 store.  Every micro-batch is aggregated on its own, with map side
-combining, and its partial rows are merged into a keyed table
-(:func:`rivulet.streaming.sinks.merge_into`).  Counts, sums and the
-"earliest event" choice are associative, so the tables are exact however
-late a record arrives, and a retried batch changes nothing.  Restarting
-on the same checkpoint folder resumes from the committed source offsets.
+combining, and stores its partial rows; readers add them up by key
+(:mod:`rivulet.streaming.sinks`).  Counts, sums and the "earliest event"
+choice are associative, so results are exact however late a record
+arrives, and a retried batch changes nothing.  Restarting on the same
+checkpoint folder resumes from the committed source offsets.  A new
+checkpoint over existing output is refused unless ``overwrite=True``, which
+starts over.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.errors import AnalysisException
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -28,26 +29,33 @@ from rivulet.operators import windows as W
 from rivulet.operators import words as WD
 from rivulet.operators.limits import preview_per_group
 from rivulet.plans.messages import ARRIVAL_ORDER, EVENT_KEYS, RESULT_COLUMNS, quarantined
+from rivulet.sources.files import text_directory_stream
 from rivulet.sources.tables import spread
 from rivulet.streaming import sinks
+from rivulet.streaming.sinks import ResultTable, RunWriter
 
-HOUR = "hour"
-WINDOW_KEY = ("window_start", "id", "time")
 BatchHook = Callable[[int], None]
 
-
-def hour_of(ts: str) -> Column:
-    """Hours since the epoch: the partition of result tables."""
-    return F.floor(F.unix_seconds(F.col(ts)) / 3600).cast("int")
-
-
-def checkpoint_exists(spark: SparkSession, checkpoint_dir: str) -> bool:
-    """True when ``checkpoint_dir`` already holds a query's metadata."""
-    try:
-        spark.read.text(f"{checkpoint_dir.rstrip('/')}/metadata").schema
-        return True
-    except AnalysisException:
-        return False
+_WINDOW = "window_start timestamp, window_end timestamp, id long, time long, count long"
+_RECORD = "topic string, partition int, offset long, timestamp timestamp"
+_EVENT = "name string, price double, tags array<string>"
+_WINDOW_KEYS = ("window_start", "window_end", *EVENT_KEYS)
+WINDOW_COUNTS = ResultTable("window_counts", _WINDOW, _WINDOW_KEYS, sums=("count",))
+WINDOW_REVENUE = ResultTable(
+    "window_revenue",
+    f"{_WINDOW}, _revenue_exact {W.EXACT_SUM_TYPE}, _revenue_rest double, "
+    f"rep struct<timestamp: timestamp, topic: string, partition: int, offset: long, "
+    f"name: string, price: double, tags: array<string>>",
+    _WINDOW_KEYS, sums=("count", *W.exact_sum_columns("revenue")), mins=("rep",))
+QUARANTINE = ResultTable("quarantine", f"{_RECORD}, key binary, value binary, reject_reason string")
+EVENTS = ResultTable("events", f"{_RECORD}, id long, {_EVENT}, time long")
+
+FILE_COUNTS = ResultTable("file_counts", "batch_time timestamp, word string, count long",
+                          ("batch_time", "word"), sums=("count",))
+KEPT = ResultTable("kept", FILE_COUNTS.schema, FILE_COUNTS.keys, FILE_COUNTS.sums)
+METRICS = ResultTable("metrics", "batch_time timestamp, lines long, tokens long, dropped long",
+                      ("batch_time",), sums=("lines", "tokens", "dropped"))
+REPORTS = ResultTable("reports", "batch_time timestamp, n_pairs long, report string")
 
 
 def _start(stream: DataFrame, process, checkpoint_dir: str, trigger: dict | None,
@@ -63,40 +71,32 @@ def _start(stream: DataFrame, process, checkpoint_dir: str, trigger: dict | None
 # -- windowed event jobs -----------------------------------------------------
 
 def start_event_window_job(messages: DataFrame, out_dir: str, checkpoint_dir: str,
-                           revenue: bool = True, preview_rows: int = 10,
+                           revenue: bool = True, keep_events: bool = False,
                            length: str = W.EVENT_WINDOW[0], slide: str = W.EVENT_WINDOW[1],
-                           trigger: dict | None = None, on_batch_written: BatchHook | None = None,
+                           overwrite: bool = False, trigger: dict | None = None,
+                           on_batch_written: BatchHook | None = None,
                            name: str | None = None) -> StreamingQuery:
     """Screen, decode and aggregate a message stream into sliding-window results.
 
-    Outputs under ``out_dir``:
-
-    * ``windows``: one row per window and (id, time): ``count``, and with
-      ``revenue=True`` also positive-price ``revenue`` and the earliest
-      event's ``name``, ``price``, ``tags`` (read with :func:`read_event_windows`);
-    * ``quarantine``: rejected messages with reason and raw bytes, per batch;
-    * ``preview``: up to ``preview_rows`` updated rows of each window, per batch.
+    Stores one row per window and (id, time) with its ``count``, and with
+    ``revenue=True`` also positive-price ``revenue`` and the earliest event's
+    ``name``, ``price``, ``tags`` (:func:`read_event_windows`); rejected
+    messages with reason and raw bytes (:func:`read_quarantine`); and with
+    ``keep_events=True`` the decoded events (:func:`read_events`).
     """
-    out = out_dir.rstrip("/")
+    out = RunWriter(messages.sparkSession, out_dir, checkpoint_dir, overwrite)
 
     def process(raw: DataFrame, batch_id: int) -> None:
         batch = E.screen(spread(raw)).persist()
-        sinks.overwrite_batch(quarantined(batch), f"{out}/quarantine", batch_id)
+        out.write(quarantined(batch), QUARANTINE, batch_id)
+        if keep_events:
+            out.write(E.decode(batch), EVENTS, batch_id)
         events = E.with_revenue(E.public(E.decode(batch, default_price=revenue)))
         partial = W.window_aggregate(events, "timestamp", EVENT_KEYS, length, slide,
                                      revenue=revenue, partial_sums=True,
                                      rep_order=ARRIVAL_ORDER if revenue else None)
-        partial = partial.withColumn(HOUR, hour_of("window_start")).persist()
-        written = sinks.merge_into(partial, f"{out}/windows", WINDOW_KEY, HOUR, batch_id,
-                                   sums=["count", *W.exact_sum_columns("revenue")] if revenue
-                                   else ["count"],
-                                   mins=["rep"] if revenue else [], carry=["window_end"])
-        if preview_rows and written is not None:
-            rows = finish_event_windows(written, revenue)
-            sinks.overwrite_batch(
-                preview_per_group(rows, ["window_start"], preview_rows, ["id", "time"]),
-                f"{out}/preview", batch_id)
-        partial.unpersist()
+        out.write(partial, WINDOW_REVENUE if revenue else WINDOW_COUNTS, batch_id)
+        out.finish(batch_id)
         batch.unpersist()
         if on_batch_written:
             on_batch_written(batch_id)
@@ -104,66 +104,73 @@ def start_event_window_job(messages: DataFrame, out_dir: str, checkpoint_dir: st
     return _start(messages, process, checkpoint_dir, trigger, name)
 
 
-def finish_event_windows(df: DataFrame, revenue: bool = True) -> DataFrame:
-    """Result rows from stored window rows: revenue as a double, representative unpacked."""
-    if revenue:
-        df = df.withColumn("revenue", W.finish_exact_sum("revenue"))
-        return W.unpack_representative(df).select(*RESULT_COLUMNS)
-    return df.select("window_start", "window_end", "id", "time", "count")
-
-
 def read_event_windows(spark: SparkSession, out_dir: str, revenue: bool = True) -> DataFrame:
     """Current window results of :func:`start_event_window_job`."""
-    return finish_event_windows(sinks.read_table(spark, f"{out_dir.rstrip('/')}/windows"),
-                                revenue)
+    if not revenue:
+        return sinks.read_table(spark, out_dir, WINDOW_COUNTS)
+    rows = sinks.read_table(spark, out_dir, WINDOW_REVENUE)
+    rows = rows.withColumn("revenue", W.finish_exact_sum("revenue"))
+    return W.unpack_representative(rows).select(*RESULT_COLUMNS)
 
 
 def read_quarantine(spark: SparkSession, out_dir: str) -> DataFrame:
-    return spark.read.parquet(f"{out_dir.rstrip('/')}/quarantine")
+    """Rejected messages with reason, raw bytes and the ``batch_id`` that met them."""
+    return sinks.read_table(spark, out_dir, QUARANTINE, keep_batch=True)
+
+
+def read_events(spark: SparkSession, out_dir: str) -> DataFrame:
+    """Decoded events of a job that ran with ``keep_events=True``."""
+    return sinks.read_table(spark, out_dir, EVENTS)
 
 
-def read_preview(spark: SparkSession, out_dir: str) -> DataFrame:
-    return spark.read.parquet(f"{out_dir.rstrip('/')}/preview")
+def preview_event_windows(spark: SparkSession, out_dir: str, rows: int = 10) -> DataFrame:
+    """Up to ``rows`` current revenue results of each window."""
+    return preview_per_group(read_event_windows(spark, out_dir), ["window_start"], rows, ["id", "time"])
 
 
 # -- word count jobs -----------------------------------------------------------
 
 def start_file_word_count_job(lines: DataFrame, out_dir: str, checkpoint_dir: str,
-                              interval: str = W.FILE_BATCH, preview_rows: int = 100,
+                              interval: str = W.FILE_BATCH, overwrite: bool = False,
                               trigger: dict | None = None,
                               on_batch_written: BatchHook | None = None,
                               name: str | None = None) -> StreamingQuery:
     """Per-batch word counts of files arriving in a directory.
 
-    ``lines`` has ``path, file_mtime, line`` (see
+    ``lines`` has ``file_mtime, line`` (see
     :func:`rivulet.sources.files.text_directory_stream`).  A file belongs to
     the ``interval`` bucket of its modification time; files of one bucket
-    that arrive in different micro-batches add up.  ``counts`` holds
-    ``batch_time, word, count``; ``preview`` up to ``preview_rows`` of each
-    updated batch.
+    that arrive in different micro-batches add up (:func:`read_word_counts`).
     """
-    out = out_dir.rstrip("/")
+    out = RunWriter(lines.sparkSession, out_dir, checkpoint_dir, overwrite)
 
     def process(batch: DataFrame, batch_id: int) -> None:
         labelled = W.with_batch_time(spread(batch), "file_mtime", interval)
-        counts = WD.count_words(WD.tokenize(labelled, keep=["batch_time"]))
-        counts = counts.withColumn(HOUR, hour_of("batch_time")).persist()
-        written = sinks.merge_into(counts, f"{out}/counts", ["batch_time", "word"], HOUR,
-                                   batch_id, sums=["count"])
-        if preview_rows and written is not None:
-            rows = written.select("batch_time", "word", "count")
-            sinks.overwrite_batch(preview_per_group(rows, ["batch_time"], preview_rows, ["word"]),
-                                  f"{out}/preview", batch_id)
-        counts.unpersist()
+        out.write(WD.count_words(WD.tokenize(labelled, keep=["batch_time"])), FILE_COUNTS, batch_id)
+        out.finish(batch_id)
         if on_batch_written:
             on_batch_written(batch_id)
 
     return _start(lines, process, checkpoint_dir, trigger, name)
 
 
+def count_words_in_directory(spark: SparkSession, directory: str, out_dir: str, checkpoint_dir: str,
+                             start_ts: str | None = None, **options) -> StreamingQuery:
+    """Watch ``directory`` and count the words of files modified at or after ``start_ts``.
+
+    ``options`` are those of :func:`start_file_word_count_job`.
+    """
+    return start_file_word_count_job(text_directory_stream(spark, directory, start_ts),
+                                     out_dir, checkpoint_dir, **options)
+
+
 def read_word_counts(spark: SparkSession, out_dir: str) -> DataFrame:
-    return sinks.read_table(spark, f"{out_dir.rstrip('/')}/counts").select(
-        "batch_time", "word", "count")
+    return sinks.read_table(spark, out_dir, FILE_COUNTS)
+
+
+def preview_word_counts(spark: SparkSession, out_dir: str, rows: int = 100) -> DataFrame:
+    """Up to ``rows`` current word counts of each batch."""
+    return preview_per_group(read_word_counts(spark, out_dir), ["batch_time"], rows, ["word"])
 
 
 def start_recoverable_word_count_job(lines: DataFrame, blocked: DataFrame, out_dir: str,
@@ -173,56 +180,30 @@ def start_recoverable_word_count_job(lines: DataFrame, blocked: DataFrame, out_d
                                      name: str | None = None) -> StreamingQuery:
     """Blocklist word count per receive-time batch, restartable from its checkpoint.
 
-    ``lines`` has ``recv_ts, line``; ``blocked`` a ``word`` column.  Tables
-    under ``out_dir``:
-
-    * ``kept``: ``batch_time, word, count`` of words not on the blocklist;
-    * ``metrics``: ``batch_time, lines, tokens, dropped`` for every batch
-      holding a line (:func:`read_dropped_totals` adds the running total);
-    * ``reports``: one ``Counts at time <ms> ms [...]`` line per batch,
-      rebuilt for every batch a micro-batch touches.
-
-    A fresh start (no checkpoint yet) over existing output fails unless
-    ``overwrite=True``, which replaces the old tables.
+    ``lines`` has ``recv_ts, line``; ``blocked`` a ``word`` column.  Stores
+    the counts of words not on the blocklist (:func:`read_kept_counts`),
+    lines, tokens and dropped words of every batch holding a line
+    (:func:`read_dropped_totals` adds the running total), and one ``Counts at
+    time <ms> ms [...]`` line per batch (:func:`read_reports`), written anew
+    when late lines reach a batch.
     """
     spark = lines.sparkSession
-    out = out_dir.rstrip("/")
-    fresh = not checkpoint_exists(spark, checkpoint_dir)
-    if fresh and sinks.table_exists(spark, f"{out}/metrics") and not overwrite:
-        raise FileExistsError(f"{out} holds output of an earlier run; pass overwrite=True "
-                              "to start over, or reuse its checkpoint to resume")
-    replace_from = 0 if (fresh and overwrite) else None
+    out = RunWriter(spark, out_dir, checkpoint_dir, overwrite)
     block = WD.blocklist(spark, blocked)
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        replace = replace_from is not None and batch_id == replace_from
         labelled = W.with_batch_time(spread(batch), "recv_ts", interval)
-        lines_per_batch = labelled.groupBy("batch_time").agg(F.count(F.lit(1)).alias("lines"))
-        flagged = WD.flag_blocked(WD.count_words(WD.tokenize(labelled, keep=["batch_time"])),
-                                  block).persist()
-        kept = flagged.where(~F.col("blocked")).drop("blocked") \
-            .withColumn(HOUR, hour_of("batch_time"))
-        words = flagged.groupBy("batch_time").agg(
-            F.sum("count").alias("tokens"),
-            F.sum(F.when(F.col("blocked"), F.col("count")).otherwise(0)).alias("dropped"))
-        zero = F.lit(0).cast("bigint")
-        metrics = (lines_per_batch.join(words, "batch_time", "left")
-                   .select("batch_time", "lines",
-                           F.coalesce("tokens", zero).alias("tokens"),
-                           F.coalesce("dropped", zero).alias("dropped"))
-                   .withColumn(HOUR, hour_of("batch_time")))
-        sinks.merge_into(kept, f"{out}/kept", ["batch_time", "word"], HOUR, batch_id,
-                         sums=["count"], replace=replace)
-        sinks.merge_into(metrics, f"{out}/metrics", ["batch_time"], HOUR, batch_id,
-                         sums=["lines", "tokens", "dropped"], replace=replace)
-        hours = [r[0] for r in metrics.select(HOUR).distinct().collect()]
-        all_kept = sinks.read_table(spark, f"{out}/kept").where(F.col(HOUR).isin(hours))
-        batches = sinks.read_table(spark, f"{out}/metrics").where(F.col(HOUR).isin(hours))
-        reports = WD.report_lines(all_kept, batches).withColumn(HOUR, hour_of("batch_time"))
-        (reports.write.mode("overwrite")
-         .option("partitionOverwriteMode", "static" if replace else "dynamic")
-         .partitionBy(HOUR).parquet(f"{out}/reports"))
-        flagged.unpersist()
+        tokens = WD.flagged_tokens(labelled, block).persist()
+        metrics = WD.batch_metrics(tokens).persist()
+        kept = tokens.where(F.col("token").isNotNull() & ~F.col("blocked")).withColumnRenamed("token", "word")
+        out.write(kept, KEPT, batch_id)
+        out.write(metrics, METRICS, batch_id)
+        first, last = metrics.agg(F.min("batch_time"), F.max("batch_time")).first()
+        so_far = sinks.read_table(spark, out_dir, KEPT, out.run).where(F.col("batch_time").between(first, last))
+        out.write(WD.report_lines(so_far, metrics), REPORTS, batch_id)
+        out.finish(batch_id)
+        metrics.unpersist()
+        tokens.unpersist()
         if on_batch_written:
             on_batch_written(batch_id)
 
@@ -230,20 +211,21 @@ def start_recoverable_word_count_job(lines: DataFrame, blocked: DataFrame, out_d
 
 
 def read_kept_counts(spark: SparkSession, out_dir: str) -> DataFrame:
-    return sinks.read_table(spark, f"{out_dir.rstrip('/')}/kept").select(
-        "batch_time", "word", "count")
+    return sinks.read_table(spark, out_dir, KEPT)
 
 
 def read_dropped_totals(spark: SparkSession, out_dir: str) -> DataFrame:
     """``batch_time, dropped, dropped_total`` from the metrics table."""
-    metrics = sinks.read_table(spark, f"{out_dir.rstrip('/')}/metrics")
+    metrics = sinks.read_table(spark, out_dir, METRICS)
     return WD.running_total(metrics.select("batch_time", "dropped"), "batch_time", "dropped",
                             "dropped_total")
 
 
 def read_reports(spark: SparkSession, out_dir: str) -> DataFrame:
-    return spark.read.parquet(f"{out_dir.rstrip('/')}/reports").select(
-        "batch_time", "n_pairs", "report")
+    """The newest report line of every batch."""
+    rows = sinks.read_table(spark, out_dir, REPORTS, keep_batch=True)
+    newest = F.max_by(F.struct("n_pairs", "report"), "batch_id").alias("newest")
+    return rows.groupBy("batch_time").agg(newest).select("batch_time", "newest.*")
 
 
 # -- landing jobs ----------------------------------------------------------------
@@ -265,21 +247,20 @@ def start_line_landing(lines: DataFrame, out_dir: str, checkpoint_dir: str,
 
 def start_socket_landing(lines: DataFrame, out_dir: str, checkpoint_dir: str,
                          trigger: dict | None = None, name: str | None = None) -> StreamingQuery:
-    """Land received lines; a live feed without ``seq`` gets one per batch.
+    """Land received lines; a live feed without ``seq`` is numbered in receive order.
 
-    ``seq`` of a live feed is ``batch_id * 2^32`` plus the line's receive
-    order within the batch (one socket receiver feeds one partition).
+    Spark deals the lines of a socket's micro-batch over its default number of
+    partitions in turn, so a line's place there gives its place in the feed.
     """
     if "seq" in lines.columns:
         return start_line_landing(lines.select("seq", "recv_ts", "line"), out_dir,
                                   checkpoint_dir, trigger, name)
+    partitions = lines.sparkSession.sparkContext.defaultParallelism
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        order = Window.orderBy("recv_ts")
-        numbered = batch.select(
-            (F.lit(batch_id).cast("long") * (1 << 32) + F.row_number().over(order))
-            .alias("seq"), "recv_ts", "line")
-        sinks.overwrite_batch(numbered, out_dir, batch_id)
+        place = F.monotonically_increasing_id().bitwiseAND((1 << 33) - 1) * partitions + F.spark_partition_id()
+        (batch.select((place + (batch_id << 32)).alias("seq"), "recv_ts", "line")
+         .write.mode("overwrite").parquet(f"{out_dir.rstrip('/')}/batch_id={batch_id}"))
 
     return _start(lines, process, checkpoint_dir, trigger, name)
 
@@ -302,7 +283,7 @@ def start_kafka_landing(messages: DataFrame, out_dir: str, checkpoint_dir: str,
         slot = F.concat_ws("-", F.col("topic"), F.col("partition").cast("string"),
                            F.floor(F.col("offset") / offsets_per_slot).cast("string"))
         sinks.insert_new(batch.withColumn("slot", slot), out_dir,
-                         ["topic", "partition", "offset"], "slot")
+                         ["topic", "partition", "offset"], "slot", "offset")
 
     return _start(messages, process, checkpoint_dir, trigger, name)
 
