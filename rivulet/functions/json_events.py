@@ -14,8 +14,8 @@ tags      array      JSON array, or null; elements as text
 time      bigint     whole JSON number within signed 64 bits, or null
 ========  =========  ================================================
 
-Everything runs on the JVM: ``json_object_keys`` checks that the text
-starts with one complete JSON object (text after it is ignored) and
+Everything runs on the JVM: a strict parse into variants checks that the text
+starts with one complete JSON object (text after it is ignored), and
 ``from_json`` in PERMISSIVE mode converts the fields, filling a corrupt
 record column when one of them does not convert.  Non-numeric numbers and
 single quotes are switched off, so ``"NaN"`` is not a price.
@@ -60,13 +60,28 @@ def payload_text(value: Column) -> Column:
 
 
 def object_keys(text: Column) -> Column:
-    """Top-level keys of the leading JSON object, or null if there is none."""
-    return F.json_object_keys(text)
+    """Top-level keys of the leading JSON object, or null if there is none.
 
+    ``json_object_keys`` alone takes single quotes and raw control characters.
+    """
+    return F.when(_values(text).isNotNull(), F.json_object_keys(text))
 
-def parsed_event(text: Column) -> Column:
-    """Struct of the five event fields plus the corrupt-record field."""
-    return F.from_json(text, _PARSE_SCHEMA, JSON_OPTIONS)
+
+def _values(text: Column) -> Column:
+    """Every key of a strict JSON object with its value, repeated keys included."""
+    return F.from_json(text, "map<string, variant>", {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"})
+
+
+def parsed_event(text: Column, keys: Column) -> Column:
+    """Struct of the five event fields plus the corrupt-record field.
+
+    Of a repeated key only the last value is converted.
+    """
+    last = F.filter(F.map_entries(_values(text)),
+                    lambda e, i: F.array_position(F.reverse(keys), e["key"]) == F.size(keys) - i)
+    repeated = F.size(F.array_distinct(keys)) < F.size(keys)
+    return F.from_json(F.when(repeated, F.to_json(F.map_from_entries(last))).otherwise(text),
+                       _PARSE_SCHEMA, JSON_OPTIONS)
 
 
 def reject_reason(value: Column, text: Column, keys: Column, parsed: Column) -> Column:

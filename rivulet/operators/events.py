@@ -28,13 +28,13 @@ def screen(messages: DataFrame) -> DataFrame:
 
     The hidden columns ``_payload_keys`` and ``_payload`` let
     :func:`decode` reuse this parse; drop them with :func:`public`.  The
-    parse is produced by a one-row ``inline`` generator: a filter on
+    parse is produced by one-row ``inline`` generators: a filter on
     ``reject_reason`` cannot be pushed beneath a generator, so each payload
     is parsed once instead of once for the filter and again for the fields.
     """
     text = J.payload_text(F.col("value"))
-    parse = F.struct(J.object_keys(text).alias(_KEYS), J.parsed_event(text).alias(_PARSED))
-    staged = messages.select("*", F.inline(F.array(parse)))
+    keyed = messages.select("*", F.inline(F.array(F.struct(J.object_keys(text).alias(_KEYS)))))
+    staged = keyed.select("*", F.inline(F.array(F.struct(J.parsed_event(text, F.col(_KEYS)).alias(_PARSED)))))
     reason = J.reject_reason(F.col("value"), text, F.col(_KEYS), F.col(_PARSED))
     return staged.withColumn("reject_reason", reason)
 

@@ -132,6 +132,11 @@ def render_lines(results: DataFrame) -> DataFrame:
     return results.select("window_start", "id", "time", line.alias("line"))
 
 
+def export_lines(results: DataFrame, path: str) -> None:
+    """Write the text line of every result row to UTF-8 files in a new folder."""
+    render_lines(results).select("line").write.text(path)
+
+
 def render_results(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The windowed revenue results rendered as text lines."""
     return render_lines(windowed_revenue(spark, tables_dir))

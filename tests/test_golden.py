@@ -50,6 +50,7 @@ ACCEPTED = [
     ("{}", (None, None, 0.0, None, None)),
     ('{"ID":1,"z":2}', (None, None, 0.0, None, None)),
     ('{"id":1,"id":2}', (2, None, 0.0, None, None)),
+    ('{"id":"x","id":1}', (1, None, 0.0, None, None)),
     ('{"tags":[]}', (None, None, 0.0, [], None)),
     ('{"tags":[1,true,2.50,{"a": 1}]}', (None, None, 0.0, ["1", "true", "2.5", '{"a":1}'], None)),
     ('{"id":1,"price":3}', (1, None, 3.0, None, None)),
@@ -77,6 +78,9 @@ REJECTED = [
     ('{"tags":"x"}', "bad_field"),
     ('{"id":9223372036854775808}', "bad_field"),
     ('{"id":1,"id":"x"}', "bad_field"),
+    ("{'id':1}", "malformed"),
+    ('{"name":"a\nb"}', "malformed"),
+    ('{"name":"a\tb"}', "malformed"),
     ('{"time":true}', "bad_field"),
 ]
 
@@ -195,3 +199,18 @@ def test_preview_limits_each_group(spark):
     from rivulet.operators.limits import preview_per_group
     got = preview_per_group(df, ["g"], 10, ["v"]).groupBy("g").count().collect()
     assert sorted(r["count"] for r in got) == [10, 10, 10]
+
+
+def test_an_empty_token_counts_as_one_distinct_word(spark):
+    lines = spark.createDataFrame([(EPOCH, "")], "batch_time timestamp, line string")
+    row = WD.approx_distinct_words(WD.tokenize(lines, keep=["batch_time"])).first()
+    assert (row.tokens, row.distinct_est) == (1, 1.0)
+
+
+def test_text_export_is_utf8(spark, tmp_path):
+    df = _messages(spark, ['{"id":1,"name":"Caf\u00e9","price":2.5,"tags":["x"],"time":7}'])
+    results = M.window_results(E.with_revenue(E.decode_messages(df, default_price=True)))
+    M.export_lines(results, str(tmp_path / "lines"))
+    text = b"".join(f.read_bytes() for f in sorted((tmp_path / "lines").glob("part-*"))).decode("utf-8")
+    assert text.splitlines() == ["UserAggregate [getRevenue()=2.5, getCount()=1, getId()=1, getName()=Caf\u00e9, "
+                                 "getPrice()=2.5, getTags()=[x], getTime()=7]"] * 3
