@@ -14,8 +14,9 @@ from rivulet.llm.components import connected_components
 from rivulet.llm.matching import rows_by_id
 from rivulet.session import checkpoint_root
 
-#: Bands and rows of the signature: lines of similarity 0.8 share a band with probability 0.998.
-BANDS, ROWS = 9, 3
+#: Bands and rows of the signature.  One changed word replaces more of its wide shingles than of the
+#: narrow ones that are compared: a similarity of 0.8 is about 0.6 here, and shares a band with probability 0.998.
+BANDS, ROWS = 14, 2
 #: Bytes of a signature's shingles, and characters of the exact comparison's.
 WIDE, NARROW = 14, 5
 
