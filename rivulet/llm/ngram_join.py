@@ -19,7 +19,7 @@ from functools import lru_cache
 from math import ceil, lgamma, log
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 import xxhash
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -92,29 +92,37 @@ def segment_keys(grams: np.ndarray, percent: int) -> np.ndarray:
     return np.concatenate(out) if out else np.zeros(0, dtype=np.uint64)
 
 
+def _pieces(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[tuple[pa.Array, list[np.ndarray]]]:
+    """Ids and n-gram digests of a few documents at a time; texts stay in Arrow's buffers until their turn."""
+    for batch in batches:
+        for at in range(0, batch.num_rows, 128):
+            piece = batch.slice(at, 128)
+            yield piece.column("doc_id"), [ngram_digests(text.as_py(), width) for text in piece.column("text")]
+
+
+def _lists(arrays: list[np.ndarray]) -> pa.Array:
+    ends = np.cumsum([0, *map(len, arrays)], dtype=np.int32)
+    return pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate(arrays).view(np.int64)))
+
+
 def _profiles(docs: DataFrame, width: int, percent: int) -> DataFrame:
-    def profile(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            for at in range(0, len(batch), 512):
-                rows = []
-                for doc, text in zip(batch["doc_id"][at:at + 512], batch["text"][at:at + 512]):
-                    grams = ngram_digests(text, width)
-                    one, two = int(_mix(grams).sum()), int(_mix(~grams).sum())
-                    rows.append((doc, len(grams), one.to_bytes(8, "big") + two.to_bytes(8, "big"),
-                                 segment_keys(grams, percent).view(np.int64)))
-                yield pd.DataFrame(rows, columns=["doc_id", "n", "same", "keys"])
+    def profile(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for ids, grams in _pieces(batches, width):
+            same = [int(_mix(g).sum()).to_bytes(8, "big") + int(_mix(~g).sum()).to_bytes(8, "big") for g in grams]
+            yield pa.RecordBatch.from_arrays(
+                [ids, pa.array(map(len, grams), pa.int64()), pa.array(same, pa.binary()),
+                 _lists([segment_keys(g, percent) for g in grams])], ["doc_id", "n", "same", "keys"])
 
-    return docs.mapInPandas(profile, "doc_id long, n long, same binary, keys array<long>")
+    return docs.mapInArrow(profile, "doc_id long, n long, same binary, keys array<long>")
 
 
 def _gram_rows(docs: DataFrame, width: int) -> DataFrame:
-    def list_grams(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            for doc, text in zip(batch["doc_id"], batch["text"]):
-                grams = ngram_digests(text, width)
-                yield pd.DataFrame({"doc": [doc], "n": [len(grams)], "grams": [grams.view(np.int64)]})
+    def list_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for ids, grams in _pieces(batches, width):
+            yield pa.RecordBatch.from_arrays(
+                [ids, pa.array(map(len, grams), pa.int64()), _lists(grams)], ["doc", "n", "grams"])
 
-    listed = docs.mapInPandas(list_grams, "doc long, n long, grams array<long>").checkpoint()
+    listed = docs.mapInArrow(list_grams, "doc long, n long, grams array<long>").checkpoint()
     return listed.select("doc", "n", F.explode("grams").alias("gram"))
 
 
