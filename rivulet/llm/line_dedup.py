@@ -2,7 +2,9 @@
 
 Each distinct line gets a MinHash signature of character shingles.  Lines that
 agree on a band of it are candidates; their exact Jaccard similarity decides,
-and of every connected group of lines one occurrence stays.
+and of every connected group of lines one occurrence stays.  Large groups of
+candidates are first connected through a few of their pairs; where that leaves
+them in several parts, an exact join on their rarest shingles finds the rest.
 """
 
 from __future__ import annotations
@@ -12,6 +14,7 @@ from pyspark.sql import functions as F
 
 from rivulet.llm.components import connected_components
 from rivulet.llm.matching import rows_by_id
+from rivulet.llm.ngram_join import similar_sets
 from rivulet.session import checkpoint_root
 
 #: Bands and rows of the signature.  One changed word replaces more of its wide shingles than of the
@@ -28,14 +31,12 @@ def document_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
             .withColumn("line_id", F.xxhash64("line")))
 
 
-def candidate_pairs(lines: DataFrame) -> DataFrame:
-    """Pairs ``a < b`` of line ids that share a band of the MinHash signature.
+def band_neighbours(lines: DataFrame) -> DataFrame:
+    """``line_id``, ``band``, ``place`` (from 1), ``previous`` and ``first`` of every line in a band's group, but for its first.
 
     A signature's shingles are the ``WIDE`` bytes that begin at each space, or,
-    in a line with few spaces, at each byte.  In each band's group a line is
-    compared with the first and with the one before it, so the pairs stay in
-    proportion to the lines however large a group is.  A group is sorted by the
-    next band, which puts lines that agree on both side by side.
+    in a line with few spaces, at each byte.  A group is sorted by the next
+    band, which puts lines that agree on both side by side.
     """
     raw = lines.select("line_id", F.concat(F.lit(" "), "line").cast("binary").alias("raw"),
                        (F.size(F.split("line", " ")) * 2 * WIDE < F.length("line")).alias("dense"))
@@ -49,12 +50,9 @@ def candidate_pairs(lines: DataFrame) -> DataFrame:
     keys = [F.xxhash64(F.lit(b), *[f"m{b * ROWS + r}" for r in range(ROWS)]) for b in range(BANDS)]
     bands = F.array(*[F.struct(keys[b].alias("band"), keys[b - 1].alias("next")) for b in range(BANDS)])
     group = Window.partitionBy("band").orderBy("next", "line_id")
-    near = signature.select("line_id", F.inline(bands)).select(
-        "line_id", F.lag("line_id").over(group).alias("previous"),
-        F.first("line_id").over(group.rowsBetween(Window.unboundedPreceding, 0)).alias("first"))
-    return (near.where("previous is not null")
-            .select("line_id", F.explode(F.array("previous", "first")).alias("other"))
-            .select(F.least("line_id", "other").alias("a"), F.greatest("line_id", "other").alias("b")).distinct())
+    return signature.select("line_id", F.inline(bands)).select(
+        "line_id", "band", F.row_number().over(group).alias("place"), F.lag("line_id").over(group).alias("previous"),
+        F.first("line_id").over(group.rowsBetween(Window.unboundedPreceding, 0)).alias("first")).where("place > 1")
 
 
 def _shingles(line: Column) -> Column:
@@ -67,15 +65,40 @@ def _shingles(line: Column) -> Column:
 
 
 def line_links(lines: DataFrame, similarity: float = 0.8) -> DataFrame:
-    """Candidate pairs ``a``, ``b`` whose shingle sets have at least this Jaccard similarity."""
-    pairs = candidate_pairs(lines).checkpoint()
+    """Links ``a``, ``b`` that connect all lines which share a band and have at least this Jaccard similarity.
+
+    Each line of a band's group is compared with the first and with the one
+    before it, which covers groups of up to three lines.  Larger groups whose
+    lines are not all connected by then are joined exactly.
+    """
+    near = band_neighbours(lines).checkpoint()
+    pairs = (near.select("line_id", F.explode(F.array("previous", "first")).alias("other"))
+             .select(F.least("line_id", "other").alias("a"), F.greatest("line_id", "other").alias("b"))
+             .distinct().checkpoint())
     asked = pairs.select(F.explode(F.array("a", "b"))).distinct().checkpoint()
     texts = rows_by_id(lines, asked, "line_id").groupBy("line_id").agg(F.first("line").alias("line"))
     # Texts move, not their sets, which are several times as large.
     sets = (pairs.join(texts.toDF("a", "one"), "a").join(texts.toDF("b", "two"), "b")
             .select("a", "b", _shingles(F.col("one")).alias("one"), _shingles(F.col("two")).alias("two")))
     shared = F.size(F.array_intersect("one", "two"))
-    return sets.where(shared >= similarity * (F.size("one") + F.size("two") - shared)).select("a", "b")
+    links = sets.where(shared >= similarity * (F.size("one") + F.size("two") - shared)).select("a", "b").checkpoint()
+
+    apart = _lines_apart(near, links).checkpoint()
+    grams = (rows_by_id(lines, apart, "line_id").groupBy("line_id").agg(F.first("line").alias("line"))
+             .select(F.col("line_id").alias("doc"), _shingles(F.col("line")).alias("grams"))
+             .select("doc", F.size("grams").cast("long").alias("n"), F.explode("grams").alias("gram")))
+    return links.unionByName(similar_sets(grams.checkpoint(), 100 * similarity))
+
+
+def _lines_apart(near: DataFrame, links: DataFrame) -> DataFrame:
+    """Ids of the lines in groups of more than three that ``links`` leave in several parts."""
+    large = near.where("place > 3").select("band").distinct()
+    members = near.join(large, "band").select("band", "line_id", "first")
+    members = members.select("band", "line_id").unionByName(members.select("band", F.col("first").alias("line_id")).distinct())
+    parts = connected_components(links).toDF("line_id", "part")
+    placed = members.join(parts, "line_id", "left").withColumn("part", F.coalesce("part", "line_id")).checkpoint()
+    split = placed.groupBy("band").agg(F.min("part").alias("low"), F.max("part").alias("high")).where("low < high")
+    return placed.join(split, "band", "left_semi").select("line_id").distinct()
 
 
 def line_groups(docs: DataFrame, similarity: float = 0.8, id_col: str = "doc_id",

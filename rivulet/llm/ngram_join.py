@@ -180,6 +180,11 @@ def _document_links(ordered: DataFrame, percent: int) -> DataFrame:
     return links.unionByName(_linked(rest, segments, percent))
 
 
+def similar_sets(grams: DataFrame, percent: float) -> DataFrame:
+    """Links ``a``, ``b`` that connect all similar sets, given one row ``doc``, ``n`` (the set's size), ``gram`` per member."""
+    return _document_links(_rarest_first(grams, percent).checkpoint(), percent)
+
+
 def similar_documents(docs: DataFrame, width: int = 5, percent: int = 80,
                       id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Connected groups of documents whose n-gram sets have a Jaccard similarity of ``percent`` / 100 or more.

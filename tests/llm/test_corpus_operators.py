@@ -110,6 +110,19 @@ def test_lines(spark):
     assert line_dedup.line_groups(table(spark, [])).count() == 0
 
 
+def test_linked_lines_of_large_groups_are_found(spark):
+    line = prose(40)
+    lines = [edited(line, 2) for _ in range(120)]
+    lines = sorted({*lines, *(edited(t, 1) for t in lines)})
+    sets, want = [{t[i:i + 5] for i in range(len(t) - 4)} for t in lines], Groups()
+    for i, one in enumerate(sets):
+        for j, two in enumerate(sets[:i]):
+            if len(one & two) >= 0.8 * len(one | two):
+                want.link(i, j)
+    got = line_dedup.line_groups(table(spark, lines)).collect()
+    assert {r.doc_id for r in got if r.kept} == {i for i in range(len(lines)) if want.root(i) == i}
+
+
 def test_repeated_passages(spark):
     passage = prose(55)
     texts = [None, "", "short", "ab " * 500] + [f"{prose(50 + i)} {passage} {prose(50)}" for i in range(20)]
