@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from rivulet.llm.components import connected_components
 from rivulet.llm.matching import rows_by_id
 from rivulet.llm.ngram_join import similar_sets
-from rivulet.session import checkpoint_root
+from rivulet.session import checkpoint_root, work_dir
 
 #: Bands and rows of the signature.  One changed word replaces more of its wide shingles than of the
 #: narrow ones that are compared: a similarity of 0.8 is about 0.6 here, and shares a band with probability 0.998.
@@ -24,10 +24,10 @@ BANDS, ROWS = 14, 2
 WIDE, NARROW = 14, 5
 
 
-def document_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """``doc_id``, ``line_no`` (from 0), ``line`` and its 64-bit ``line_id``; null texts have no lines."""
+def document_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", *more: str) -> DataFrame:
+    """``doc_id``, ``line_no`` (from 0), ``line``, its 64-bit ``line_id``, and ``more`` columns; null texts have no lines."""
     return (docs.where(F.col(text_col).isNotNull())
-            .select(F.col(id_col).alias("doc_id"), F.posexplode(F.split(text_col, "\n")).alias("line_no", "line"))
+            .select(*more, F.col(id_col).alias("doc_id"), F.posexplode(F.split(text_col, "\n")).alias("line_no", "line"))
             .withColumn("line_id", F.xxhash64("line")))
 
 
@@ -111,19 +111,25 @@ def line_groups(docs: DataFrame, similarity: float = 0.8, id_col: str = "doc_id"
     group.  Null texts have no lines; rows that repeat a document repeat its
     lines, and one stays.  Lines are told apart by 64-bit digests.
     """
-    checkpoint_root(docs.sparkSession)
-    found = document_lines(docs, id_col, text_col)
+    return _grouped(document_lines(docs, id_col, text_col), similarity)
+
+
+def _grouped(found: DataFrame, similarity: float) -> DataFrame:
+    """``found`` with ``line_group`` and ``kept`` in place of the lines; its other columns stay."""
+    checkpoint_root(found.sparkSession)
+    own = [c for c in found.columns if c not in ("line", "line_id")]
     full = found.where("line <> ''")
     groups = connected_components(line_links(full.select("line_id", "line"), similarity))
     placed = (full.drop("line").join(groups.withColumnRenamed("node", "line_id"), "line_id", "left")
-              .select("doc_id", "line_no", F.coalesce("component", "line_id").alias("line_group"),
+              .select(*own, F.coalesce("component", "line_id").alias("line_group"),
                       F.monotonically_increasing_id().alias("row"))).checkpoint()
-    order = F.struct(F.col("doc_id").isNull(), "doc_id", "line_no", "row")
+    more = [c for c in own if c not in ("doc_id", "line_no")]  # keeps the lines of one row together
+    order = F.struct(F.col("doc_id").isNull(), "doc_id", *more, "line_no", "row")
     first = placed.groupBy("line_group").agg(F.min(order).alias("first"))
-    empty = found.where("line = ''").select("doc_id", "line_no", F.lit(None).cast("long").alias("line_group"),
+    empty = found.where("line = ''").select(*own, F.lit(None).cast("long").alias("line_group"),
                                             F.lit(True).alias("kept"))
     return placed.join(first, "line_group").select(
-        "doc_id", "line_no", "line_group", (F.col("row") == F.col("first.row")).alias("kept")).unionByName(empty)
+        *own, "line_group", (F.col("row") == F.col("first.row")).alias("kept")).unionByName(empty)
 
 
 def drop_repeated_lines(docs: DataFrame, similarity: float = 0.8, id_col: str = "doc_id",
@@ -131,12 +137,16 @@ def drop_repeated_lines(docs: DataFrame, similarity: float = 0.8, id_col: str =
     """Documents without the lines that :func:`line_groups` does not keep.
 
     A document left without any line goes; null and empty texts stay as they are.
+    Rows are told apart by a key of their own, so ids may repeat or be null.
     """
-    dropped = (line_groups(docs, similarity, id_col, text_col).where(~F.col("kept"))
-               .groupBy(F.col("doc_id").alias("_doc")).agg(F.collect_set("line_no").alias("_dropped")))
+    folder = work_dir(docs.sparkSession, "keyed-documents")
+    docs.withColumn("_source", F.monotonically_increasing_id()).write.parquet(folder)
+    stored = docs.sparkSession.read.parquet(folder)  # a key computed anew could differ
+    found = document_lines(stored, id_col, text_col, "_source")
+    dropped = (_grouped(found, similarity).where(~F.col("kept"))
+               .groupBy("_source").agg(F.collect_set("line_no").alias("_dropped")))
     lines = F.split(text_col, "\n")
     left = F.filter(lines, lambda _, i: ~F.array_contains("_dropped", i))
-    marked = docs.join(dropped, docs[id_col].eqNullSafe(F.col("_doc")), "left")
-    return (marked.where(F.col("_dropped").isNull() | (F.size(left) > 0))
+    return (stored.join(dropped, "_source", "left").where(F.col("_dropped").isNull() | (F.size(left) > 0))
             .withColumn(text_col, F.when(F.col("_dropped").isNull(), F.col(text_col))
                         .otherwise(F.array_join(left, "\n"))).select(*docs.columns))

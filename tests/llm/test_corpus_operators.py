@@ -110,6 +110,13 @@ def test_lines(spark):
     assert line_dedup.line_groups(table(spark, [])).count() == 0
 
 
+def test_lines_of_rows_with_repeated_or_null_ids(spark):
+    shared, one, two = (prose(20) for _ in range(3))
+    rows = [(1, f"{shared}\n{one}"), (1, f"{shared}\n{one}"), (None, f"{two}\n{shared}"), (None, f"{shared}\n{prose(20)}")]
+    left = line_dedup.drop_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert Counter(map(tuple, left)) == Counter([rows[0], (None, two), (None, rows[3][1].split("\n")[1])])
+
+
 def test_linked_lines_of_large_groups_are_found(spark):
     line = prose(40)
     lines = [edited(line, 2) for _ in range(120)]
