@@ -20,8 +20,8 @@ from rivulet.session import checkpoint_root, work_dir
 #: Bands and rows of the signature.  One changed word replaces more of its wide shingles than of the
 #: narrow ones that are compared: a similarity of 0.8 is about 0.6 here, and shares a band with probability 0.998.
 BANDS, ROWS = 14, 2
-#: Bytes of a signature's shingles, and characters of the exact comparison's.
-WIDE, NARROW = 14, 5
+#: Characters of a signature's shingles in lines with many and with few spaces, and of the exact comparison's.
+WIDE, SHORT, NARROW = 14, 7, 5
 
 
 def document_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", *more: str) -> DataFrame:
@@ -34,18 +34,24 @@ def document_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
 def band_neighbours(lines: DataFrame) -> DataFrame:
     """``line_id``, ``band``, ``place`` (from 1), ``previous`` and ``first`` of every line in a band's group, but for its first.
 
-    A signature's shingles are the ``WIDE`` bytes that begin at each space, or,
-    in a line with few spaces, at each byte.  A group is sorted by the next
-    band, which puts lines that agree on both side by side.
+    A signature's shingles are the ``WIDE`` characters that begin at each space,
+    or, in a line with few spaces, the ``SHORT`` ones that begin at each
+    character.  Lines between the two have a signature of either kind, so that
+    an added word does not part them.  A group is sorted by the next band, which
+    puts lines that agree on both side by side.
     """
-    raw = lines.select("line_id", F.concat(F.lit(" "), "line").cast("binary").alias("raw"),
-                       (F.size(F.split("line", " ")) * 2 * WIDE < F.length("line")).alias("dense"))
-    begins = raw.select("line_id", "raw", "dense", F.expr("explode(sequence(1, length(raw)))").alias("i")).where(
-        "dense or substring(raw, i, 1) = X'20'")
-    shingles = begins.select("line_id", F.xxhash64(F.substring("raw", F.col("i"), F.lit(WIDE))).alias("h"))
+    words, length = F.size(F.split("line", " ")), F.length("line")
+    widths = F.array_compact(F.array(F.when((words <= 20) | (length > 28 * words), SHORT),
+                                     F.when((words > 10) & (length <= 56 * words), WIDE)))
+    raw = lines.select("line_id", F.encode(F.concat(F.lit(" "), "line"), "UTF-16BE").alias("raw"),
+                       F.explode(widths).alias("width"))
+    last = F.when(F.col("width") == WIDE, F.length("raw") - 1).otherwise(F.greatest(F.length("raw") - 2 * SHORT + 1, F.lit(1)))
+    begins = raw.select("line_id", "raw", "width", F.explode(F.sequence(F.lit(1), last, F.lit(2))).alias("i")).where(
+        f"width = {SHORT} or substring(raw, i, 2) = X'0020'")
+    shingles = begins.select("line_id", "width", F.xxhash64(F.substring("raw", F.col("i"), 2 * F.col("width"))).alias("h"))
     # Flipping fixed random bits of one hash gives each position its own order of shingles.
     masks = [(0x9E3779B97F4A7C15 * (2 * i + 1) ^ 0xD1B54A32D192ED03 * (i + 7)) % (1 << 63) for i in range(BANDS * ROWS)]
-    signature = shingles.groupBy("line_id").agg(
+    signature = shingles.groupBy("line_id", "width").agg(
         *[F.min(F.col("h").bitwiseXOR(F.lit(m))).alias(f"m{i}") for i, m in enumerate(masks)])
     keys = [F.xxhash64(F.lit(b), *[f"m{b * ROWS + r}" for r in range(ROWS)]) for b in range(BANDS)]
     bands = F.array(*[F.struct(keys[b].alias("band"), keys[b - 1].alias("next")) for b in range(BANDS)])

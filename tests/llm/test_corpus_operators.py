@@ -117,6 +117,14 @@ def test_lines_of_rows_with_repeated_or_null_ids(spark):
     assert Counter(map(tuple, left)) == Counter([rows[0], (None, two), (None, rows[3][1].split("\n")[1])])
 
 
+def test_short_lines_without_spaces(spark):
+    name = lambda letters, n: "".join(RNG.choices(letters, k=n))
+    own = ([f"https://example.com/{name('abcdefghijklmnop', 7)}" for _ in range(40)]
+           + [name("\u65e5\u672c\u8a9e\u6587\u5b57\u5217\u9577\u77ed\u5c71\u5ddd", 20) for _ in range(40)])
+    got = line_dedup.line_groups(table(spark, own + ["\u201c" + t for t in own])).collect()
+    assert {r.doc_id for r in got if r.kept} == set(range(80))
+
+
 def test_linked_lines_of_large_groups_are_found(spark):
     line = prose(40)
     lines = [edited(line, 2) for _ in range(120)]
