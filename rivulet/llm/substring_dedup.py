@@ -99,10 +99,11 @@ def repeated_passages(docs: DataFrame, min_bytes: int = 100,
                       id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Passages of at least ``min_bytes`` made of chunks that another document also holds.
 
-    Returns one row per passage and document: ``doc_id``, ``start`` and
-    ``length`` in UTF-8 bytes, ``keep_id`` (smallest id of a document that
-    shares the passage's chunks) and ``kept`` (this document is the one whose
-    copy stays).  Edges are found up to a chunk, about 50 bytes, inside the
+    Returns one row per document and stretch of a passage whose chunks have the
+    same keeper: ``doc_id``, ``start`` and ``length`` in UTF-8 bytes,
+    ``keep_id`` (the smallest id of a document that has these chunks beside the
+    same neighbour) and ``kept`` (this document is the one whose copy stays).
+    ``min_bytes`` applies to the whole passage, so a stretch can be shorter.  Edges are found up to a chunk, about 50 bytes, inside the
     true ones.  Documents without id or text, and repeats within one document
     only, give no rows.
     """
@@ -110,12 +111,28 @@ def repeated_passages(docs: DataFrame, min_bytes: int = 100,
     chunks = document_chunks(docs, id_col, text_col).checkpoint()
     shared = (chunks.groupBy("digest").agg(F.min("doc_id").alias("keep_id"), F.max("doc_id").alias("last"))
               .where("keep_id < last").drop("last"))
-    found = chunks.join(shared, "digest").select("doc_id", "start", "length", "keep_id")
     in_doc = Window.partitionBy("doc_id").orderBy("start")
     begins = F.col("start") != F.coalesce(F.lag(F.col("start") + F.col("length")).over(in_doc), F.lit(-1))
-    return (found.withColumn("begins", begins.cast("int"))
-            .withColumn("passage", F.sum("begins").over(in_doc))
-            .groupBy("doc_id", "passage")
-            .agg(F.min("start").alias("start"), F.sum("length").alias("length"), F.min("keep_id").alias("keep_id"))
-            .where(F.col("length") >= min_bytes)
+    found = (chunks.join(shared, "digest").withColumn("begins", begins.cast("int"))
+             .withColumn("passage", F.sum("begins").over(in_doc))
+             .withColumn("whole", F.sum("length").over(Window.partitionBy("doc_id", "passage")))
+             .where(F.col("whole") >= min_bytes))
+    # A common phrase is a chunk of many passages, so a keeper must have a neighbour of the chunk as well.
+    in_passage = Window.partitionBy("doc_id", "passage").orderBy("start")
+    found = found.withColumn("before", F.lag("digest").over(in_passage)).checkpoint()
+    keepers = found.where("before is not null").groupBy("before", "digest").agg(F.min("doc_id").alias("keeper"))
+    held = found.join(keepers, ["before", "digest"], "left")
+    keep_id = F.coalesce(F.least("keeper", F.lead("keeper").over(in_passage)), "keep_id")
+    held = held.select("doc_id", "passage", "start", "length", keep_id.alias("keep_id"))
+    turns = F.col("keep_id") != F.lag("keep_id").over(in_passage)
+    passage = Window.partitionBy("doc_id", "passage")
+    end = F.col("start") + F.col("length")
+    # Some documents go on alike for a few letters: a lone chunk across a passage's edge is no part of it.
+    edge = ((F.col("chunks") == 1) & (F.max("chunks").over(passage) > 1) & (F.col("length") < min_bytes)
+            & ((F.col("start") == F.min("start").over(passage)) | (end == F.max(end).over(passage))))
+    return (held.withColumn("turns", F.coalesce(turns.cast("int"), F.lit(0)))
+            .withColumn("stretch", F.sum("turns").over(in_passage))
+            .groupBy("doc_id", "passage", "stretch", "keep_id")
+            .agg(F.min("start").alias("start"), F.sum("length").alias("length"), F.count("*").alias("chunks"))
+            .withColumn("edge", edge).where("not edge")
             .select("doc_id", "start", "length", "keep_id", (F.col("doc_id") == F.col("keep_id")).alias("kept")))

@@ -151,6 +151,17 @@ def test_repeated_passages(spark):
     assert substring_dedup.repeated_passages(table(spark, [])).count() == 0
 
 
+def test_every_part_of_a_passage_is_kept_once(spark):
+    half, rest = prose(100), prose(100)
+    texts = [prose(50), f"{half} {prose(50)}"] + [f"{prose(30)} {half} {rest} {prose(30)}" for _ in range(2)]
+    left = {i: t.encode() for i, t in enumerate(texts)}
+    for r in sorted(substring_dedup.repeated_passages(table(spark, texts)).collect(), key=lambda r: -r.start):
+        if not r.kept:
+            left[r.doc_id] = left[r.doc_id][:r.start] + left[r.doc_id][r.start + r.length:]
+    assert rest[60:-60].encode() in left[2] and rest[60:-60].encode() not in left[3]
+    assert half[60:-60].encode() in left[1] and not any(half[60:-60].encode() in left[i] for i in (2, 3))
+
+
 def test_chunks_follow_the_text(monkeypatch):
     raw = prose(5000).encode()
     ends = substring_dedup.chunk_ends(raw)
