@@ -19,6 +19,8 @@ from rivulet.session import checkpoint_root
 
 #: One random 32-bit number for each byte value, the same everywhere.
 _GEAR = np.array([xxhash.xxh32_intdigest(bytes([b]), seed=7) for b in range(256)], dtype=np.uint32)
+#: Shortest chunk and mean rest, in bytes: small, so that whole chunks fill most of a passage of 50 words.
+CHUNKS = 8, 16
 #: Bytes hashed at a time; a border depends on the 32 bytes before it alone.
 _STRIDE = 1 << 22
 
@@ -64,7 +66,7 @@ def document_chunks(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
                 if not text:
                     continue
                 raw = text.encode()
-                ends = np.array(chunk_ends(raw))
+                ends = np.array(chunk_ends(raw, *CHUNKS))
                 starts = np.concatenate([[0], ends[:-1]])
                 for at in range(0, len(ends), 100_000):
                     part = slice(at, at + 100_000)
@@ -103,7 +105,7 @@ def repeated_passages(docs: DataFrame, min_bytes: int = 100,
     same keeper: ``doc_id``, ``start`` and ``length`` in UTF-8 bytes,
     ``keep_id`` (the smallest id of a document that has these chunks beside the
     same neighbour) and ``kept`` (this document is the one whose copy stays).
-    ``min_bytes`` applies to the whole passage, so a stretch can be shorter.  Edges are found up to a chunk, about 50 bytes, inside the
+    ``min_bytes`` applies to the whole passage, so a stretch can be shorter.  Edges are found up to a chunk, about 25 bytes, inside the
     true ones.  Documents without id or text, and repeats within one document
     only, give no rows.
     """

@@ -151,6 +151,14 @@ def test_repeated_passages(spark):
     assert substring_dedup.repeated_passages(table(spark, [])).count() == 0
 
 
+def test_short_passages_of_two_documents(spark):
+    rng = random.Random(3)
+    text = lambda n: " ".join("".join(rng.choices("abcdefghijklmnop", k=rng.randint(2, 8))) for _ in range(n))
+    passages = [text(51) for _ in range(200)]
+    texts = [f"{text(30)} {p} {text(30)}" for p in passages * 2]
+    assert {r.doc_id for r in substring_dedup.repeated_passages(table(spark, texts)).collect()} == set(range(400))
+
+
 def test_every_part_of_a_passage_is_kept_once(spark):
     half, rest = prose(100), prose(100)
     texts = [prose(50), f"{half} {prose(50)}"] + [f"{prose(30)} {half} {rest} {prose(30)}" for _ in range(2)]
