@@ -110,7 +110,7 @@ def fit_centroids(labelled: DataFrame, per_language: int = 300, centroids: int =
     texts and null languages are left out.
     """
     rows = labelled.where(F.col(lang_col).isNotNull() & F.col(text_col).isNotNull())
-    sizes = {r[0]: r[1] for r in rows.groupBy(F.col(lang_col)).count().collect()}
+    sizes = {r[0]: r[1] for r in rows.groupBy(F.col(lang_col)).agg(F.approx_count_distinct(F.xxhash64(text_col))).collect()}
     if not sizes:
         return CentroidModel([], np.zeros((0, BUCKETS), dtype=np.float32))
     # Thin out by digest before texts move: twice the bound, or all.
@@ -120,8 +120,12 @@ def fit_centroids(labelled: DataFrame, per_language: int = 300, centroids: int =
         F.pmod("digest", F.lit(1 << 20)) < share[F.col("lang")] * (1 << 20))
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        seen = set()  # about twice the bound for each language
         for batch in batches:
             for lang, text, digest in zip(batch["lang"], batch["text"], batch["digest"]):
+                if (lang, digest) in seen:
+                    continue
+                seen.add((lang, digest))
                 counts = gram_counts(text)
                 if counts is not None:
                     full = np.flatnonzero(counts)

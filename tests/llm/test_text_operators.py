@@ -150,6 +150,12 @@ def test_language_of_held_out_texts(spark):
     assert {r.lang_pred for r in language_id.identify_languages(docs, empty).collect()} == {"und"}
 
 
+def test_copies_do_not_displace_other_labelled_texts(spark):
+    copies = spark.range(200_000).selectExpr("'ka to mi' as text", "'xx' as lang")
+    others = spark.range(200).selectExpr("concat('ru ', translate(id, '0123456789', 'abcdefghij')) as text", "'xx' as lang")
+    assert len(language_id.fit_centroids(copies.union(others), per_language=100, centroids=100).langs) == 100
+
+
 def test_long_texts_count_like_short_ones(monkeypatch):
     text = "Ab c\u00e9, d. " * 50 + "x"
     want = language_id.gram_counts(text)
