@@ -20,6 +20,8 @@ BUCKETS = 1 << 15
 #: Code points handled at a time, so that a text of any length needs the same memory.
 _STRIDE = 1 << 20
 UNKNOWN = "und"
+#: Share of a language's own texts that may be farther from its centroids than the rejection distance.
+STRAYS = 0.005
 _LETTERS: list[np.ndarray] = []
 
 
@@ -59,11 +61,12 @@ class CentroidModel:
         seen = np.count_nonzero(texts, axis=0)
         self.idf = (np.log((1 + len(texts)) / (1 + seen)) + 1).astype(np.float32)
         vectors = self.weigh(texts)
-        self.langs, parts = [], []
+        self.langs, parts, self.floors = [], [], {}
         for lang in sorted(set(langs)):
             own = vectors[[x == lang for x in langs]]
             parts.append(_cluster(own, min(centroids, len(own)), rounds))
             self.langs += [lang] * len(parts[-1])
+            self.floors[lang] = _floors(own, parts[-1], self.idf)
         self.centroids = np.concatenate(parts) if parts else np.zeros((0, BUCKETS), dtype=np.float32)
 
     def weigh(self, counts: np.ndarray) -> np.ndarray:
@@ -73,16 +76,17 @@ class CentroidModel:
         counts /= np.maximum(np.sqrt(np.einsum("ij,ij->i", counts, counts)), 1e-9)[:, None]
         return counts
 
-    def predict(self, texts: list[str | None]) -> list[tuple[str, float]]:
-        """Language and cosine of every text; ``und`` and 0 for null or letterless texts."""
-        out = [(UNKNOWN, 0.0)] * len(texts)
+    def predict(self, texts: list[str | None]) -> list[tuple[str, float, float]]:
+        """Language and cosine of every text, and the least cosine to expect; ``und`` and 0 for null or letterless texts."""
+        out = [(UNKNOWN, 0.0, 0.0)] * len(texts)
         for at in range(0, len(texts) if self.langs else 0, 64):
             counts = [gram_counts(t) for t in texts[at:at + 64]]
             full = [i for i, c in enumerate(counts) if c is not None]
             if full:
                 cosines = self.weigh(np.array([counts[i] for i in full], dtype=np.float32)) @ self.centroids.T
                 for i, best, row in zip(full, cosines.argmax(axis=1).tolist(), cosines):
-                    out[at + i] = (self.langs[best], min(1.0, max(0.0, float(row[best]))))
+                    floor = self.floors[self.langs[best]][int(np.count_nonzero(counts[i])).bit_length() - 1]
+                    out[at + i] = (self.langs[best], min(1.0, max(0.0, float(row[best]))), float(floor))
         return out
 
 
@@ -101,6 +105,33 @@ def _cluster(vectors: np.ndarray, k: int, rounds: int) -> np.ndarray:
     return centroids.astype(np.float32)
 
 
+def _floors(vectors: np.ndarray, centroids: np.ndarray, idf: np.ndarray) -> np.ndarray:
+    """The cosine that all but ``STRAYS`` of a language's texts reach, for texts of 1, 2, 4, ... distinct n-grams.
+
+    Each text is thinned out to these sizes, and its own share is taken out of
+    its centroid.  A size that no text has takes the value of the one before.
+    """
+    nearest = (vectors @ centroids.T).argmax(axis=1)
+    sums = np.array([vectors[nearest == j].sum(axis=0) for j in range(len(centroids))])
+    rng, cosines = np.random.default_rng(0), [[] for _ in range(BUCKETS.bit_length())]
+    for vector, j in zip(vectors, nearest.tolist()):
+        grams = np.flatnonzero(vector)
+        others = centroids[:, grams].copy()
+        rest = sums[j] - vector
+        others[j] = rest[grams] / max(float(np.linalg.norm(rest)), 1e-3)
+        if len(vectors) > 1:
+            # The most frequent n-grams of a text are the likeliest in a part of it.
+            order = np.argsort(rng.exponential(size=len(grams)) / (vector[grams] / idf[grams]))
+            for size in range(len(grams).bit_length()):
+                part = order[:1 << size]
+                weights = idf[grams[part]]
+                cosines[size].append(float((others[:, part] @ weights).max() / np.linalg.norm(weights)))
+    floors = np.zeros(len(cosines))
+    for size, found in enumerate(cosines):
+        floors[size] = np.quantile(found, STRAYS) if found else floors[size - 1] if size else 0.0
+    return floors
+
+
 def fit_centroids(labelled: DataFrame, per_language: int = 300, centroids: int = 4,
                   text_col: str = "text", lang_col: str = "lang") -> CentroidModel:
     """Fit on at most ``per_language`` distinct labelled texts of each language.
@@ -144,12 +175,12 @@ def fit_centroids(labelled: DataFrame, per_language: int = 300, centroids: int =
 
 
 def language(text: Column, model: CentroidModel, spark) -> Column:
-    """``struct<lang_pred, score>``: the nearest centroid's language and its cosine."""
+    """``struct<lang_pred, score, floor>``: the nearest centroid's language, its cosine and the least to expect."""
     shared = spark.sparkContext.broadcast(model)
 
-    @F.pandas_udf("struct<lang_pred: string, score: double>")
+    @F.pandas_udf("struct<lang_pred: string, score: double, floor: double>")
     def predict(texts: pd.Series) -> pd.DataFrame:
-        return pd.DataFrame(shared.value.predict(texts.tolist()), columns=["lang_pred", "score"])
+        return pd.DataFrame(shared.value.predict(texts.tolist()), columns=["lang_pred", "score", "floor"])
 
     return predict(text)
 
@@ -159,11 +190,13 @@ def identify_languages(docs: DataFrame, model: CentroidModel, min_score: float =
     """``docs`` with ``lang_pred``, ``score`` (cosine, 0 to 1) and ``rejected``.
 
     ``rejected`` marks texts whose nearest centroid has a cosine below
-    ``min_score``, and null and letterless texts, which are ``und`` with score 0.
+    ``min_score`` or below what nearly all labelled texts of that language and
+    about that length reach, and null and letterless texts, which are ``und`` with score 0.
     Columns of the same names are replaced.
     """
     found = docs.withColumn("_language", language(F.col(text_col), model, docs.sparkSession))
     return found.withColumns({
         "lang_pred": F.col("_language.lang_pred"), "score": F.col("_language.score"),
-        "rejected": (F.col("_language.lang_pred") == UNKNOWN) | (F.col("_language.score") < min_score),
+        "rejected": (F.col("_language.lang_pred") == UNKNOWN) |
+                    (F.col("_language.score") < F.greatest("_language.floor", F.lit(min_score))),
     }).drop("_language")

@@ -150,6 +150,19 @@ def test_language_of_held_out_texts(spark):
     assert {r.lang_pred for r in language_id.identify_languages(docs, empty).collect()} == {"und"}
 
 
+def test_unlearned_language_of_the_same_alphabet_is_rejected(spark):
+    # Made-up languages; every one has some syllables of the others.
+    rng = random.Random(6)
+    speech = {"xx": "ka to mi ru ne so", "yy": "sch ung ver ein mi so", "new": "ol agh bre dui ka ein"}
+    text = lambda lang: " ".join("".join(rng.choices(speech[lang].split(), k=rng.randint(1, 4))) for _ in range(rng.randint(20, 60)))
+    rows = [(i, text(lang), lang) for i, lang in enumerate(list(speech) * 100)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    model = language_id.fit_centroids(docs.where("lang <> 'new' and doc_id % 5 <> 0"))
+    got = language_id.identify_languages(docs.where("lang = 'new' or doc_id % 5 = 0"), model).collect()
+    assert sum(r.rejected for r in got if r.lang == "new") >= 95
+    assert sum(r.rejected for r in got if r.lang != "new") <= 2
+
+
 def test_copies_do_not_displace_other_labelled_texts(spark):
     copies = spark.range(200_000).selectExpr("'ka to mi' as text", "'xx' as lang")
     others = spark.range(200).selectExpr("concat('ru ', translate(id, '0123456789', 'abcdefghij')) as text", "'xx' as lang")
