@@ -92,8 +92,8 @@ def line_links(lines: DataFrame, similarity: float = 0.8) -> DataFrame:
     apart = _lines_apart(near, links).checkpoint()
     grams = (rows_by_id(lines, apart, "line_id").groupBy("line_id").agg(F.first("line").alias("line"))
              .select(F.col("line_id").alias("doc"), _shingles(F.col("line")).alias("grams"))
-             .select("doc", F.size("grams").cast("long").alias("n"), F.explode("grams").alias("gram")))
-    return links.unionByName(similar_sets(grams.checkpoint(), 100 * similarity))
+             .checkpoint().select("doc", F.size("grams").cast("long").alias("n"), F.explode("grams").alias("gram")))
+    return links.unionByName(similar_sets(grams, 100 * similarity))
 
 
 def _lines_apart(near: DataFrame, links: DataFrame) -> DataFrame:

@@ -15,7 +15,7 @@ import xxhash
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from rivulet.session import checkpoint_root
+from rivulet.session import work_dir
 
 #: One random 32-bit number for each byte value, the same everywhere.
 _GEAR = np.array([xxhash.xxh32_intdigest(bytes([b]), seed=7) for b in range(256)], dtype=np.uint32)
@@ -109,8 +109,9 @@ def repeated_passages(docs: DataFrame, min_bytes: int = 100,
     true ones.  Documents without id or text, and repeats within one document
     only, give no rows.
     """
-    checkpoint_root(docs.sparkSession)
-    chunks = document_chunks(docs, id_col, text_col).checkpoint()
+    folder = work_dir(docs.sparkSession, "chunks")  # in Parquet, which takes less room than a checkpoint
+    document_chunks(docs, id_col, text_col).write.parquet(folder)
+    chunks = docs.sparkSession.read.parquet(folder)
     shared = (chunks.groupBy("digest").agg(F.min("doc_id").alias("keep_id"), F.max("doc_id").alias("last"))
               .where("keep_id < last").drop("last"))
     in_doc = Window.partitionBy("doc_id").orderBy("start")
