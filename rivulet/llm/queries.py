@@ -1,7 +1,8 @@
 """The training-data operators applied to a folder of stored tables.
 
 Each function takes the session and the folder holding ``documents.parquet``,
-``benchmark.parquet`` and ``pages.parquet``, and covers the whole table.
+``benchmark.parquet``, ``pages.parquet`` and ``embeddings.parquet``, and covers
+the whole table.
 Tokenizer files are looked up in the folder named by ``TOKENIZER_DIR``.
 """
 
@@ -12,8 +13,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rivulet.llm import (decontamination, exact_dedup, language_id, line_dedup, ngram_join, packing,
-                         sharding, substring_dedup, token_counts, url_filter)
+from rivulet.llm import (decontamination, exact_dedup, fill_in_middle, language_id, line_dedup, maxent_scoring,
+                         ngram_join, packing, sharding, substring_dedup, token_counts, url_filter, whitening)
 from rivulet.session import checkpoint_root, work_dir
 from rivulet.sources.tables import table_path
 
@@ -101,3 +102,25 @@ def page_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
 def similar_document_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Groups of documents that share nine tenths of their 3-word shingles."""
     return ngram_join.similar_documents(_table(spark, tables_dir, "documents"), width=3, percent=90)
+
+
+def whitened_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every embedding on the first four whitened principal components."""
+    return whitening.whitened_components(_table(spark, tables_dir, "embeddings"))
+
+
+def fill_in_middle_digests(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Digest of every document's fill-in-the-middle form, and of the text restored from it."""
+    return fill_in_middle.text_digests(fill_in_middle.rearranged_pieces(_table(spark, tables_dir, "documents")))
+
+
+def document_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Log probability of every document, learned from six sevenths of them.
+
+    ``held_out`` marks the seventh (by CRC-32 of the id) that was not learned from.
+    """
+    docs = _table(spark, tables_dir, "documents")
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 7 == 2
+    scores = maxent_scoring.score_texts(docs, docs.where(~held_out))
+    return scores.select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens",
+                         "base_score", "score")
