@@ -14,11 +14,12 @@ tags      array      JSON array, or null; elements as text
 time      bigint     whole JSON number within signed 64 bits, or null
 ========  =========  ================================================
 
-Everything runs on the JVM: a strict parse into variants checks that the text
-starts with one complete JSON object (text after it is ignored), and
-``from_json`` in PERMISSIVE mode converts the fields, filling a corrupt
-record column when one of them does not convert.  Non-numeric numbers and
-single quotes are switched off, so ``"NaN"`` is not a price.
+Everything runs on the JVM.  ``from_json`` in PERMISSIVE mode converts the
+fields, filling a corrupt record column when one of them does not convert or the
+text does not start with one complete JSON object (text after it is ignored).
+Only payloads that this leaves open are parsed again for their keys: those
+marked corrupt, and those whose price is null or absent.  Non-numeric numbers
+and single quotes are switched off, so ``"NaN"`` is not a price.
 """
 
 from __future__ import annotations
@@ -43,12 +44,8 @@ EVENT_SCHEMA = T.StructType([
 _PARSE_SCHEMA = T.StructType(
     EVENT_SCHEMA.fields + [T.StructField(CORRUPT_FIELD, T.StringType())])
 
-JSON_OPTIONS = {
-    "mode": "PERMISSIVE",
-    "columnNameOfCorruptRecord": CORRUPT_FIELD,
-    "allowNonNumericNumbers": "false",
-    "allowSingleQuotes": "false",
-}
+_STRICT = {"allowNonNumericNumbers": "false", "allowSingleQuotes": "false"}
+JSON_OPTIONS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT_FIELD, **_STRICT}
 
 #: Reject reasons, in the order they are tested.
 REJECT_REASONS = ("null_payload", "too_short", "malformed", "bad_field")
@@ -59,37 +56,43 @@ def payload_text(value: Column) -> Column:
     return value.cast("string")
 
 
+def _begins_object(text: Column) -> Column:
+    return F.ltrim(text, F.lit(" \t\r\n")).startswith("{")
+
+
 def object_keys(text: Column) -> Column:
-    """Top-level keys of the leading JSON object, or null if there is none.
+    """Top-level keys of the leading JSON object, repeated ones included, or null if there is none."""
+    return F.when(_begins_object(text), F.map_keys(F.from_json(text, "map<string, string>", _STRICT)))
 
-    ``json_object_keys`` alone takes single quotes and raw control characters.
-    """
-    return F.when(_values(text).isNotNull(), F.json_object_keys(text))
 
+def parsed_event(text: Column) -> Column:
+    """Struct of the event fields and the corrupt-record field; null when no JSON object begins the text.
 
-def _values(text: Column) -> Column:
-    """Every key of a strict JSON object with its value, repeated keys included."""
-    return F.from_json(text, "map<string, variant>", {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"})
+    Of a repeated key the last value counts, but an earlier one that does not
+    convert marks the record as corrupt: see :func:`reparsed_event`.
+    """
+    return F.when(_begins_object(text), F.from_json(text, _PARSE_SCHEMA, JSON_OPTIONS))
 
 
-def parsed_event(text: Column, keys: Column) -> Column:
-    """Struct of the five event fields plus the corrupt-record field.
+def needs_keys(parsed: Column) -> Column:
+    """Whether the keys tell something about a payload that :func:`parsed_event` leaves open."""
+    return parsed[CORRUPT_FIELD].isNotNull() | (parsed.isNotNull() & parsed["price"].isNull())
 
-    Of a repeated key only the last value is converted.
-    """
-    last = F.filter(F.map_entries(_values(text)),
-                    lambda e, i: F.array_position(F.reverse(keys), e["key"]) == F.size(keys) - i)
-    repeated = F.size(F.array_distinct(keys)) < F.size(keys)
-    return F.from_json(F.when(repeated, F.to_json(F.map_from_entries(last))).otherwise(text),
-                       _PARSE_SCHEMA, JSON_OPTIONS)
+
+def reparsed_event(text: Column, keys: Column, parsed: Column) -> Column:
+    """``parsed``, but where a repeated key may have spoilt it only the last values are converted."""
+    last = F.to_json(F.from_json(text, "id variant, name string, price variant, tags variant, time variant", _STRICT))
+    spoilt = parsed[CORRUPT_FIELD].isNotNull() & (F.size(F.array_distinct(keys)) < F.size(keys))
+    return F.when(spoilt, F.from_json(last, _PARSE_SCHEMA, JSON_OPTIONS)).otherwise(parsed)
 
 
 def reject_reason(value: Column, text: Column, keys: Column, parsed: Column) -> Column:
     """First reject reason that applies, or null when the payload is accepted."""
+    corrupt = parsed[CORRUPT_FIELD].isNotNull()
     return (F.when(value.isNull(), F.lit("null_payload"))
             .when(F.length(text) < 2, F.lit("too_short"))
-            .when(keys.isNull(), F.lit("malformed"))
-            .when(parsed[CORRUPT_FIELD].isNotNull(), F.lit("bad_field")))
+            .when(parsed.isNull() | (corrupt & keys.isNull()), F.lit("malformed"))
+            .when(corrupt, F.lit("bad_field")))
 
 
 def has_key(keys: Column, key: str) -> Column:
@@ -99,7 +102,7 @@ def has_key(keys: Column, key: str) -> Column:
 
 def price_with_default(price: Column, keys: Column) -> Column:
     """The revenue job's default: an absent price key reads 0.0, JSON null stays null."""
-    return F.when(has_key(keys, "price"), price).otherwise(F.lit(0.0))
+    return F.when(price.isNotNull() | has_key(keys, "price"), price).otherwise(F.lit(0.0))
 
 
 def positive_revenue(price: Column) -> Column:

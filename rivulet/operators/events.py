@@ -4,8 +4,8 @@ Input rows have the public Kafka source schema (``key``, ``value``,
 ``topic``, ``partition``, ``offset``, ``timestamp``, ``timestampType``);
 ``value`` may be binary or string.  Every operator is a projection or a
 filter, so it works the same on a table and on a stream and never
-shuffles.  Each payload is parsed once: :func:`screen` keeps the parsed
-struct and the key list as hidden columns that the later steps reuse.
+shuffles.  :func:`screen` keeps the parsed struct and the key list as hidden
+columns that the later steps reuse.
 """
 
 from __future__ import annotations
@@ -26,17 +26,22 @@ _PARSED = "_payload"
 def screen(messages: DataFrame) -> DataFrame:
     """Messages plus ``reject_reason`` (null when accepted) and parse columns.
 
-    The hidden columns ``_payload_keys`` and ``_payload`` let
-    :func:`decode` reuse this parse; drop them with :func:`public`.  The
-    parse is produced by one-row ``inline`` generators: a filter on
-    ``reject_reason`` cannot be pushed beneath a generator, so each payload
-    is parsed once instead of once for the filter and again for the fields.
+    The hidden columns ``_payload`` and ``_payload_keys`` (filled only where
+    they tell more) let :func:`decode` reuse this parse; drop them with
+    :func:`public`.  They are produced by one-row ``inline`` generators: a
+    filter on ``reject_reason`` cannot be pushed beneath a generator, so a
+    payload is not parsed once for the filter and again for the fields.
     """
-    text = J.payload_text(F.col("value"))
-    keyed = messages.select("*", F.inline(F.array(F.struct(J.object_keys(text).alias(_KEYS)))))
-    staged = keyed.select("*", F.inline(F.array(F.struct(J.parsed_event(text, F.col(_KEYS)).alias(_PARSED)))))
-    reason = J.reject_reason(F.col("value"), text, F.col(_KEYS), F.col(_PARSED))
-    return staged.withColumn("reject_reason", reason)
+    text, keys, parsed = J.payload_text(F.col("value")), F.col(_KEYS), F.col(_PARSED)
+    first = _once(messages, J.parsed_event(text), _PARSED)
+    keyed = _once(first, F.when(J.needs_keys(parsed), J.object_keys(text)), _KEYS)
+    final = _once(keyed.withColumnRenamed(_PARSED, "_first"), J.reparsed_event(text, keys, F.col("_first")), _PARSED)
+    return final.drop("_first").withColumn("reject_reason", J.reject_reason(F.col("value"), text, keys, parsed))
+
+
+def _once(rows: DataFrame, value: Column, name: str) -> DataFrame:
+    """Add a column that no later step computes again."""
+    return rows.select("*", F.inline(F.array(F.struct(value.alias(name)))))
 
 
 def public(df: DataFrame) -> DataFrame:

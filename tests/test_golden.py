@@ -51,6 +51,9 @@ ACCEPTED = [
     ('{"ID":1,"z":2}', (None, None, 0.0, None, None)),
     ('{"id":1,"id":2}', (2, None, 0.0, None, None)),
     ('{"id":"x","id":1}', (1, None, 0.0, None, None)),
+    ('{"id":1,"z":{"a":1,"a":2}}', (1, None, 0.0, None, None)),
+    ('{"price":"x","price":2,"z":[{"a":1,"a":2}]}', (None, None, 2.0, None, None)),
+    ('{"tags":"x","tags":["y"],"price":1,"price":null}', (None, None, None, ["y"], None)),
     ('{"tags":[]}', (None, None, 0.0, [], None)),
     ('{"tags":[1,true,2.50,{"a": 1}]}', (None, None, 0.0, ["1", "true", "2.5", '{"a":1}'], None)),
     ('{"id":1,"price":3}', (1, None, 3.0, None, None)),
@@ -73,6 +76,8 @@ REJECTED = [
     ("42", "malformed"),
     ('{"id":"1","price":2.0}', "bad_field"),
     ('{"id":1.5}', "bad_field"),
+    ('{"id":1,"z":NaN}', "malformed"),
+    ('{"id":1,"z":"cut', "malformed"),
     ('{"price":"NaN"}', "bad_field"),
     ('{"price":"12.50"}', "bad_field"),
     ('{"tags":"x"}', "bad_field"),
