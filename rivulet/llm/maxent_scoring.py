@@ -320,11 +320,11 @@ def train(texts: DataFrame, vocabulary: Vocabulary, rounds: int = 3) -> Model:
 
         changes = (texts.where(F.col("turn") == turn).select("text")
                    .mapInArrow(follow, "at long, change binary, visits binary").rdd
-                   .map(lambda r: (r.at, (np.frombuffer(r.change, np.float16).reshape(-1, WIDTH),
-                                          np.frombuffer(r.visits, np.float32))))
+                   .map(lambda r: (r.at // _BLOCK, (np.frombuffer(r.change, np.float16).reshape(-1, WIDTH),
+                                                   np.frombuffer(r.visits, np.float32))))
                    .reduceByKey(_average))
-        for at, (change, _) in changes.collect():
-            model.weights.reshape(-1, WIDTH)[at:at + _BLOCK] += change
+        for block, (change, _) in changes.collect():
+            model.weights.reshape(-1, _BLOCK, WIDTH)[block] += change
         start.unpersist()
     return model
 
