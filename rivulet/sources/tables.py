@@ -34,6 +34,16 @@ SOCKET_LINES_SCHEMA = T.StructType([
     T.StructField("line", T.StringType()),
 ])
 
+#: Events of a shop's users; ``ts`` is UTC.
+EVENTS_SCHEMA = T.StructType([
+    T.StructField("event_id", T.LongType()),
+    T.StructField("ts", T.TimestampNTZType()),
+    T.StructField("user_id", T.LongType()),
+    T.StructField("event_type", T.StringType()),
+    T.StructField("value", T.DoubleType()),
+    T.StructField("props", T.StringType()),
+])
+
 BLOCKED_WORDS_SCHEMA = T.StructType([T.StructField("word", T.StringType())])
 
 SCHEMAS = {
@@ -41,6 +51,7 @@ SCHEMAS = {
     "file_lines": FILE_LINES_SCHEMA,
     "socket_lines": SOCKET_LINES_SCHEMA,
     "blocked_words": BLOCKED_WORDS_SCHEMA,
+    "events": EVENTS_SCHEMA,
 }
 
 

@@ -58,8 +58,9 @@ METRICS = ResultTable("metrics", "batch_time timestamp, lines long, tokens long,
 REPORTS = ResultTable("reports", "batch_time timestamp, n_pairs long, report string")
 
 
-def _start(stream: DataFrame, process, checkpoint_dir: str, trigger: dict | None,
-           name: str | None) -> StreamingQuery:
+def start_batches(stream: DataFrame, process, checkpoint_dir: str, trigger: dict | None = None,
+                  name: str | None = None) -> StreamingQuery:
+    """Run ``process(batch, batch_id)`` on every micro-batch; by default over what is there now, then stop."""
     writer = (stream.writeStream.foreachBatch(process)
               .option("checkpointLocation", checkpoint_dir)
               .trigger(**(trigger or {"availableNow": True})))
@@ -101,7 +102,7 @@ def start_event_window_job(messages: DataFrame, out_dir: str, checkpoint_dir: st
         if on_batch_written:
             on_batch_written(batch_id)
 
-    return _start(messages, process, checkpoint_dir, trigger, name)
+    return start_batches(messages, process, checkpoint_dir, trigger, name)
 
 
 def read_event_windows(spark: SparkSession, out_dir: str, revenue: bool = True) -> DataFrame:
@@ -151,7 +152,7 @@ def start_file_word_count_job(lines: DataFrame, out_dir: str, checkpoint_dir: st
         if on_batch_written:
             on_batch_written(batch_id)
 
-    return _start(lines, process, checkpoint_dir, trigger, name)
+    return start_batches(lines, process, checkpoint_dir, trigger, name)
 
 
 def count_words_in_directory(spark: SparkSession, directory: str, out_dir: str, checkpoint_dir: str,
@@ -207,7 +208,7 @@ def start_recoverable_word_count_job(lines: DataFrame, blocked: DataFrame, out_d
         if on_batch_written:
             on_batch_written(batch_id)
 
-    return _start(lines, process, checkpoint_dir, trigger, name)
+    return start_batches(lines, process, checkpoint_dir, trigger, name)
 
 
 def read_kept_counts(spark: SparkSession, out_dir: str) -> DataFrame:
@@ -262,7 +263,7 @@ def start_socket_landing(lines: DataFrame, out_dir: str, checkpoint_dir: str,
         (batch.select((place + (batch_id << 32)).alias("seq"), "recv_ts", "line")
          .write.mode("overwrite").parquet(f"{out_dir.rstrip('/')}/batch_id={batch_id}"))
 
-    return _start(lines, process, checkpoint_dir, trigger, name)
+    return start_batches(lines, process, checkpoint_dir, trigger, name)
 
 
 def read_landed_lines(spark: SparkSession, out_dir: str) -> DataFrame:
@@ -285,7 +286,7 @@ def start_kafka_landing(messages: DataFrame, out_dir: str, checkpoint_dir: str,
         sinks.insert_new(batch.withColumn("slot", slot), out_dir,
                          ["topic", "partition", "offset"], "slot", "offset")
 
-    return _start(messages, process, checkpoint_dir, trigger, name)
+    return start_batches(messages, process, checkpoint_dir, trigger, name)
 
 
 def read_landed_messages(spark: SparkSession, out_dir: str) -> DataFrame:
