@@ -1,18 +1,26 @@
-"""Near-duplicate lines across documents, by MinHash, in DataFrame functions only.
+"""Near-duplicate lines across documents, by MinHash.
 
 Each distinct line gets a MinHash signature of character shingles.  Lines that
 agree on a band of it are candidates; their exact Jaccard similarity decides,
-and of every connected group of lines one occurrence stays.  Large groups of
+and of every connected group of lines one occurrence stays.  Groups of
 candidates are first connected through a few of their pairs; where that leaves
-them in several parts, an exact join on their rarest shingles finds the rest.
+them in several parts, the pairs between parts are compared, in large groups by
+an exact join on rare shingles.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from collections.abc import Iterator
+from functools import lru_cache
+
+import numpy as np
+import pyarrow as pa
+import xxhash
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from rivulet.llm.components import connected_components
+from rivulet.llm.hashing import mix, part_hashes, text_blocks, text_bytes
 from rivulet.llm.matching import rows_by_id
 from rivulet.llm.ngram_join import similar_sets
 from rivulet.session import checkpoint_root, work_dir
@@ -22,6 +30,11 @@ from rivulet.session import checkpoint_root, work_dir
 BANDS, ROWS = 14, 2
 #: Characters of a signature's shingles in lines with many and with few spaces, and of the exact comparison's.
 WIDE, SHORT, NARROW = 14, 7, 5
+#: Lines of a band's group whose remaining pairs are compared one by one.
+PAIRED = 50
+_LETTERS = np.array([xxhash.xxh3_64_intdigest(bytes([b]), seed=3) for b in range(256)], dtype=np.uint64)
+#: Flipping fixed random bits of one hash gives each position of the signature its own order of shingles.
+_FLIPS = mix(np.arange(1, BANDS * ROWS + 1, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15))
 
 
 def document_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", *more: str) -> DataFrame:
@@ -31,80 +44,136 @@ def document_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
             .withColumn("line_id", F.xxhash64("line")))
 
 
-def band_neighbours(lines: DataFrame) -> DataFrame:
-    """``line_id``, ``band``, ``place`` (from 1), ``previous`` and ``first`` of every line in a band's group, but for its first.
+def band_keys(lines: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Index of a line, kind of its signature (0 or 1) and the keys of its bands, for every signature.
 
-    A signature's shingles are the ``WIDE`` characters that begin at each space,
+    A signature's shingles are the ``WIDE`` characters that begin at each word,
     or, in a line with few spaces, the ``SHORT`` ones that begin at each
     character.  Lines between the two have a signature of either kind, so that
-    an added word does not part them.  A group is sorted by the next band, which
-    puts lines that agree on both side by side.
+    an added word does not part them.  Lines are not empty.
+    """
+    raw, offsets = text_bytes(lines)
+    begins = np.flatnonzero((raw & 0xC0) != 0x80)  # of characters
+    edges, bytes_at = np.searchsorted(begins, offsets), np.append(begins, len(raw))
+    spaces = np.append(0, np.cumsum(raw == 32))[offsets]
+    length, words = np.diff(edges), np.diff(spaces) + 1
+    line, at = np.repeat(np.arange(len(length)), length), np.arange(len(begins))
+    is_first, end = at == edges[line], edges[line + 1]
+    kinds = [((words > 10) & (length <= 56 * words), is_first | (raw[begins - 1] == 32), WIDE),
+             ((words <= 20) | (length > 28 * words), is_first | (at + SHORT <= end), SHORT)]
+    owners, hashes = [], []
+    for kind, (has, begin, width) in enumerate(kinds):
+        chosen = np.flatnonzero(has[line] & begin)
+        stops = np.minimum(chosen + width, end[chosen])
+        owners.append(2 * line[chosen] + kind)
+        hashes.append((bytes_at[chosen], bytes_at[stops]))
+    owners = np.concatenate(owners)
+    values = part_hashes(_LETTERS[raw], *(np.concatenate(side) for side in zip(*hashes)))
+    runs = np.flatnonzero(np.diff(owners, prepend=-1))
+    least = [mix(np.minimum.reduceat(values ^ flip, runs)) for flip in _FLIPS]
+    keys = [mix(sum(least[b * ROWS + r] << np.uint64(r) for r in range(ROWS)) + np.uint64(b)) for b in range(BANDS)]
+    return owners[runs] // 2, owners[runs] % 2, np.stack(keys, axis=1)
+
+
+def band_neighbours(lines: DataFrame) -> DataFrame:
+    """``line_id``, ``band``, ``place`` (from 1), ``previous`` and ``first`` of every line in a band's group, but for its first.
+
+    A group is sorted by the next band, which puts lines that agree on both side by side.
     """
-    words, length = F.size(F.split("line", " ")), F.length("line")
-    widths = F.array_compact(F.array(F.when((words <= 20) | (length > 28 * words), SHORT),
-                                     F.when((words > 10) & (length <= 56 * words), WIDE)))
-    raw = lines.select("line_id", F.encode(F.concat(F.lit(" "), "line"), "UTF-16BE").alias("raw"),
-                       F.explode(widths).alias("width"))
-    last = F.when(F.col("width") == WIDE, F.length("raw") - 1).otherwise(F.greatest(F.length("raw") - 2 * SHORT + 1, F.lit(1)))
-    begins = raw.select("line_id", "raw", "width", F.explode(F.sequence(F.lit(1), last, F.lit(2))).alias("i")).where(
-        f"width = {SHORT} or substring(raw, i, 2) = X'0020'")
-    shingles = begins.select("line_id", "width", F.xxhash64(F.substring("raw", F.col("i"), 2 * F.col("width"))).alias("h"))
-    # Flipping fixed random bits of one hash gives each position its own order of shingles.
-    masks = [(0x9E3779B97F4A7C15 * (2 * i + 1) ^ 0xD1B54A32D192ED03 * (i + 7)) % (1 << 63) for i in range(BANDS * ROWS)]
-    signature = shingles.groupBy("line_id", "width").agg(
-        *[F.min(F.col("h").bitwiseXOR(F.lit(m))).alias(f"m{i}") for i, m in enumerate(masks)])
-    keys = [F.xxhash64(F.lit(b), *[f"m{b * ROWS + r}" for r in range(ROWS)]) for b in range(BANDS)]
-    bands = F.array(*[F.struct(keys[b].alias("band"), keys[b - 1].alias("next")) for b in range(BANDS)])
+
+    def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for block in text_blocks(batches, "line"):
+            owner, kind, keys = band_keys(block.column("line"))
+            ends = np.arange(0, keys.size + 1, BANDS, dtype=np.int32)
+            yield pa.RecordBatch.from_arrays(
+                [block.column("line_id").take(pa.array(owner)), pa.array(kind.astype(np.int32)),
+                 pa.ListArray.from_arrays(pa.array(ends), pa.array(keys.ravel().view(np.int64)))], ["line_id", "kind", "keys"])
+
+    signed = (lines.select("line_id", "line").mapInArrow(sign, "line_id long, kind int, keys array<long>")
+              .dropDuplicates(["line_id", "kind"]))
+    bands = F.array(*[F.struct(F.col("keys")[b].alias("band"), F.col("keys")[b - 1 if b else BANDS - 1].alias("next"))
+                      for b in range(BANDS)])
     group = Window.partitionBy("band").orderBy("next", "line_id")
-    return signature.select("line_id", F.inline(bands)).select(
+    return signed.select("line_id", F.inline(bands)).select(
         "line_id", "band", F.row_number().over(group).alias("place"), F.lag("line_id").over(group).alias("previous"),
         F.first("line_id").over(group.rowsBetween(Window.unboundedPreceding, 0)).alias("first")).where("place > 1")
 
 
-def _shingles(line: Column) -> Column:
-    """Digests of a line's distinct runs of ``NARROW`` UTF-16 units; a shorter line is one run."""
-    return F.transform(
-        F.array(F.encode(line, "UTF-16BE")),
-        lambda raw: F.array_distinct(F.transform(
-            F.sequence(F.lit(1), F.greatest(F.length(raw) - 2 * NARROW + 1, F.lit(1)), F.lit(2)),
-            lambda i: F.xxhash64(F.substring(raw, i, F.lit(2 * NARROW))))))[0]
+@lru_cache(maxsize=2000)
+def line_shingles(line: str) -> np.ndarray:
+    """Sorted digests of a line's distinct runs of ``NARROW`` characters; a shorter line is one run."""
+    letters = np.frombuffer(line.encode("utf-32-le"), dtype=np.uint32).astype(np.uint64)
+    width = min(NARROW, len(letters))
+    digests = np.full(len(letters) - width + 1, width, dtype=np.uint64)
+    for i in range(width):
+        digests = mix(digests + letters[i:len(letters) - width + 1 + i])
+    return np.unique(digests)
 
 
 def line_links(lines: DataFrame, similarity: float = 0.8) -> DataFrame:
     """Links ``a``, ``b`` that connect all lines which share a band and have at least this Jaccard similarity.
 
     Each line of a band's group is compared with the first and with the one
-    before it, which covers groups of up to three lines.  Larger groups whose
-    lines are not all connected by then are joined exactly.
+    before it.  Where that leaves a group in several parts, lines of different
+    parts are compared as well, or, in a group of more than ``PAIRED`` lines,
+    joined exactly on their rarest shingles.
     """
     near = band_neighbours(lines).checkpoint()
-    pairs = (near.select("line_id", F.explode(F.array("previous", "first")).alias("other"))
-             .select(F.least("line_id", "other").alias("a"), F.greatest("line_id", "other").alias("b"))
+    stars = near.select("line_id", F.explode(F.array("previous", "first")).alias("other"))
+    links = _similar(stars, lines, similarity).checkpoint()
+    apart = _members_apart(near, links).checkpoint()
+    small, large = apart.where(F.col("size") <= PAIRED), apart.where(F.col("size") > PAIRED).select("line_id").distinct()
+    one, two = small.alias("one"), small.alias("two")
+    pairs = one.join(two, (F.col("one.band") == F.col("two.band")) & (F.col("one.part") < F.col("two.part")))
+    more = _similar(pairs.select("one.line_id", F.col("two.line_id").alias("other")), lines, similarity).checkpoint()
+
+    def list_shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for block in text_blocks(batches, "line"):
+            sets = [line_shingles(line) for line in block.column("line").to_pylist()]
+            ends = np.cumsum([0, *map(len, sets)], dtype=np.int32)
+            yield pa.RecordBatch.from_arrays(
+                [block.column("line_id"), pa.array(np.diff(ends).astype(np.int64)),
+                 pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate(sets).view(np.int64)))], ["doc", "n", "grams"])
+
+    texts = rows_by_id(lines, large.checkpoint(), "line_id").groupBy("line_id").agg(F.first("line").alias("line"))
+    grams = texts.mapInArrow(list_shingles, "doc long, n long, grams array<long>").checkpoint()
+    return links.unionByName(more).unionByName(
+        similar_sets(grams.select("doc", "n", F.explode("grams").alias("gram")), 100 * similarity))
+
+
+def _similar(pairs: DataFrame, lines: DataFrame, similarity: float) -> DataFrame:
+    """The distinct pairs of ``line_id`` and ``other`` with at least this Jaccard similarity, as ``a`` and ``b``."""
+    pairs = (pairs.select(F.least("line_id", "other").alias("a"), F.greatest("line_id", "other").alias("b"))
              .distinct().checkpoint())
     asked = pairs.select(F.explode(F.array("a", "b"))).distinct().checkpoint()
     texts = rows_by_id(lines, asked, "line_id").groupBy("line_id").agg(F.first("line").alias("line"))
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for block in text_blocks(batches, "one"):
+            alike = []
+            for one, two in zip(block.column("one").to_pylist(), block.column("two").to_pylist()):
+                one, two = line_shingles(one), line_shingles(two)
+                small, large = sorted((len(one), len(two)))
+                shared = len(np.intersect1d(one, two, assume_unique=True)) if small >= similarity * large else 0
+                alike.append(shared >= similarity * (small + large - shared))
+            yield block.select(["a", "b"]).filter(pa.array(alike))
+
     # Texts move, not their sets, which are several times as large.
-    sets = (pairs.join(texts.toDF("a", "one"), "a").join(texts.toDF("b", "two"), "b")
-            .select("a", "b", _shingles(F.col("one")).alias("one"), _shingles(F.col("two")).alias("two")))
-    shared = F.size(F.array_intersect("one", "two"))
-    links = sets.where(shared >= similarity * (F.size("one") + F.size("two") - shared)).select("a", "b").checkpoint()
-
-    apart = _lines_apart(near, links).checkpoint()
-    grams = (rows_by_id(lines, apart, "line_id").groupBy("line_id").agg(F.first("line").alias("line"))
-             .select(F.col("line_id").alias("doc"), _shingles(F.col("line")).alias("grams"))
-             .checkpoint().select("doc", F.size("grams").cast("long").alias("n"), F.explode("grams").alias("gram")))
-    return links.unionByName(similar_sets(grams, 100 * similarity))
-
-
-def _lines_apart(near: DataFrame, links: DataFrame) -> DataFrame:
-    """Ids of the lines in groups of more than three that ``links`` leave in several parts."""
-    large = near.where("place > 3").select("band").distinct()
-    members = near.join(large, "band").select("band", "line_id", "first")
-    members = members.select("band", "line_id").unionByName(members.select("band", F.col("first").alias("line_id")).distinct())
+    sides = pairs.join(texts.toDF("a", "one"), "a").join(texts.toDF("b", "two"), "b")
+    return sides.select("a", "b", "one", "two").mapInArrow(compare, "a long, b long")
+
+
+def _members_apart(near: DataFrame, links: DataFrame) -> DataFrame:
+    """``band``, ``size``, ``line_id`` and ``part`` of the lines in groups that ``links`` leave in several parts.
+
+    In groups of up to three lines all have been compared.
+    """
+    large = near.groupBy("band").agg(F.max("place").alias("size")).where("size > 3")
+    members = near.join(large, "band").select("band", "size", F.explode(F.array("line_id", "first")).alias("line_id")).distinct()
     parts = connected_components(links).toDF("line_id", "part")
     placed = members.join(parts, "line_id", "left").withColumn("part", F.coalesce("part", "line_id")).checkpoint()
     split = placed.groupBy("band").agg(F.min("part").alias("low"), F.max("part").alias("high")).where("low < high")
-    return placed.join(split, "band", "left_semi").select("line_id").distinct()
+    return placed.join(split, "band", "left_semi")
 
 
 def line_groups(docs: DataFrame, similarity: float = 0.8, id_col: str = "doc_id",

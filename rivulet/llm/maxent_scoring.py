@@ -15,7 +15,6 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -23,6 +22,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from rivulet.llm.hashing import mix, part_hashes, text_blocks, text_bytes
 from rivulet.session import work_dir
 
 #: Classes, subclasses of each, and units of each of those.
@@ -46,27 +46,8 @@ _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[65:91] += 32
 _SPACE = np.isin(np.arange(256), [32, *range(9, 14)])
 _LETTERS = np.array([xxhash.xxh3_64_intdigest(bytes([b])) for b in _LOWER.tolist()], dtype=np.uint64)
-_BASE = 0x9E3779B97F4A7C15
-_INVERSE = pow(_BASE, -1, 1 << 64)
-
-
-def _mix(values: np.ndarray) -> np.ndarray:
-    values = (values ^ (values >> np.uint64(32))) * np.uint64(0xD6E8FEB86659FD93)
-    return values ^ (values >> np.uint64(32))
-
-
 #: The token that ends every text.
-END = _mix(np.array([1], dtype=np.uint64))[0]
-
-
-@lru_cache(maxsize=2)
-def _power_table(base: int, n: int) -> np.ndarray:
-    return np.cumprod(np.append(np.uint64(1), np.full(n, base, dtype=np.uint64)))
-
-
-def _powers(base: int, n: int) -> np.ndarray:
-    """The first ``n`` powers of ``base``, from 0; tables are as long as a power of two, to be used again."""
-    return _power_table(base, 1 << int(n).bit_length())[:n]
+END = mix(np.array([1], dtype=np.uint64))[0]
 
 
 def read_tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -75,11 +56,7 @@ def read_tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     Tokens are the runs of characters other than ASCII white space, with A-Z
     lower-cased, and one end per text.  They are hashed in Arrow's buffer, without strings.
     """
-    texts = texts.fill_null("").cast(pa.large_binary())
-    offsets = np.frombuffer(texts.buffers()[1], np.int64)[texts.offset:texts.offset + len(texts) + 1]
-    data = texts.buffers()[2]
-    raw = np.frombuffer(data, np.uint8)[offsets[0]:offsets[-1]] if data else np.zeros(0, np.uint8)
-    offsets = offsets - offsets[0]
+    raw, offsets = text_bytes(texts)
     space = _SPACE[raw]
     begins, stops = ~space, ~space
     begins[1:] &= space[:-1]
@@ -92,36 +69,21 @@ def read_tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     digests = np.empty(len(starts), dtype=np.uint64)
     for at in range(0, len(starts), 1 << 15):
         start, end = starts[at:at + (1 << 15)], ends[at:at + (1 << 15)]
-        first, n = start[0], end[-1] - start[0]
-        sums = np.append(np.uint64(0), np.cumsum(_LETTERS[raw[first:end[-1]]] * _powers(_BASE, n)))
-        digests[at:at + (1 << 15)] = (sums[end - first] - sums[start - first]) * _powers(_INVERSE, n)[start - first]
+        digests[at:at + (1 << 15)] = part_hashes(_LETTERS[raw[start[0]:end[-1]]], start - start[0], end - start[0])
     last = _LOWER[raw[ends - 1]].astype(np.uint64)
     before = np.where(ends - starts > 1, _LOWER[raw[ends - 2]], 0).astype(np.uint64)
     words = np.diff(np.searchsorted(starts, offsets))
     at = np.arange(len(starts)) + np.repeat(np.arange(len(words)), words)
     tokens, groups = np.full(len(starts) + len(words), END), np.zeros(len(starts) + len(words), dtype=np.int64)
-    tokens[at], groups[at] = _mix(digests), (_mix(last << np.uint64(8) | before) % np.uint64(SHARED)).astype(np.int64)
+    tokens[at], groups[at] = digests, (mix(last << np.uint64(8) | before) % np.uint64(SHARED)).astype(np.int64)
     return tokens, groups, words + 1
 
 
-def _blocks(batches: Iterator[pa.RecordBatch], column: str, size: int = 1 << 20) -> Iterator[pa.RecordBatch]:
-    """Parts of the batches with about ``size`` bytes of text, or one longer text."""
-    for batch in batches:
-        lengths = batch.column(column).cast(pa.binary()).fill_null(b"")
-        ends = np.cumsum([len(t.as_buffer()) for t in lengths]) if batch.num_rows else np.zeros(0)
-        at = 0
-        while at < batch.num_rows:
-            done = ends[at - 1] if at else 0
-            stop = max(at + 1, int(np.searchsorted(ends, done + size, side="right")))
-            yield batch.slice(at, stop - at)
-            at = stop
-
-
 def count_words(texts: DataFrame) -> DataFrame:
     """``digest``, ``letters`` (group by last letters) and count ``n`` of every distinct token of a ``text`` column."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block in _blocks(batches, "text", 8 << 20):
+        for block in text_blocks(batches, "text", 8 << 20):
             tokens, groups, _ = read_tokens(block.column("text"))
             digests, first, n = np.unique(tokens, return_index=True, return_counts=True)
             yield pa.RecordBatch.from_arrays([pa.array(digests.view(np.int64)), pa.array(groups[first].astype(np.int32)),
@@ -207,7 +169,7 @@ def _neighbours(texts: DataFrame, vocabulary: Vocabulary) -> np.ndarray:
 
     def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros((CONTEXT, _UNITS + 1))
-        for block in _blocks(batches, "text"):
+        for block in text_blocks(batches, "text"):
             tokens, groups, lengths = read_tokens(block.column("text"))
             _, units, _ = shipped.value.look_up(tokens, groups)
             before = _before(units, lengths, 1)
@@ -259,7 +221,7 @@ class Model:
             features = _features(one[part], two[part])
             for level, bias in enumerate(self.bias):
                 node = units[part] // WIDTH ** (LEVELS - level)
-                rows = _mix(features ^ (node.astype(np.uint64) + np.uint64(1) << np.uint64(40))) % np.uint64(ROWS)
+                rows = mix(features ^ (node.astype(np.uint64) + np.uint64(1) << np.uint64(40))) % np.uint64(ROWS)
                 rows = rows.astype(np.uint16)
                 scores = bias.take(node, axis=0)
                 for feature in rows:
@@ -307,7 +269,7 @@ def train(texts: DataFrame, vocabulary: Vocabulary, rounds: int = 3) -> Model:
         def follow(batches: Iterator[pa.RecordBatch], start=start) -> Iterator[pa.RecordBatch]:
             own = Model(shipped.value.sizes)
             own.weights, visits = start.value.weights.copy(), np.zeros((LEVELS, ROWS), dtype=np.float32)
-            for block in _blocks(batches, "text"):
+            for block in text_blocks(batches, "text"):
                 tokens, groups, lengths = read_tokens(block.column("text"))
                 own.learn(shipped.value.look_up(tokens, groups)[1], lengths, visits)
             change = (own.weights - start.value.weights).astype(np.float16).reshape(-1, WIDTH)
@@ -356,7 +318,7 @@ def score_texts(docs: DataFrame, learn_from: DataFrame, rounds: int = 3,
         words, trained = shipped.value
         per_token = np.log10(words.tokens + words.distinct + 1)
         in_unit = np.log10(words.sizes)
-        for block in _blocks(batches, "text"):
+        for block in text_blocks(batches, "text"):
             tokens, groups, lengths = read_tokens(block.column("text"))
             counts, units, own = words.look_up(tokens, groups)
             part = np.log10(np.maximum(counts, 0) + 1)
