@@ -97,7 +97,7 @@ def cut_words(text: str, spans: Iterable[tuple[int, int]]) -> str:
 
 def find_benchmark_text(docs: DataFrame, benchmark: DataFrame, n: int = 10, text_col: str = "text",
                         item_col: str = "item_id", item_text_col: str = "text",
-                        max_set_bytes: int = 32 << 20) -> DataFrame:
+                        max_set_bytes: int = 4 << 20) -> DataFrame:
     """``docs`` with ``hits``: ``struct<n_words, spans, items>``, replacing a column of that name.
 
     ``spans`` are merged word ranges that lie in any occurrence of a window of a
@@ -106,7 +106,8 @@ def find_benchmark_text(docs: DataFrame, benchmark: DataFrame, n: int = 10, text
     with a null id is named ``''``.
 
     A benchmark of up to ``max_set_bytes`` of text is searched in one pass.  A
-    larger one is searched part by part, each part within that bound.
+    larger one is searched part by part, each part within that bound.  In
+    memory a set takes about 60 times its text, 250 MB at the default bound.
     """
     items = benchmark.select(F.coalesce(F.col(item_col).cast("string"), F.lit("")).alias("item"),
                              F.col(item_text_col).alias("item_text"))

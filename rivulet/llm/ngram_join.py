@@ -69,8 +69,7 @@ def _size_class(number: int, percent: int) -> tuple[int, int]:
     if not most:
         return low, 0
     common, cut = percent * low // 100, most + 1
-    while (lgamma(cut + 1) - lgamma(most + 1) - lgamma(cut - most + 1) + common * log(most / cut) > log(MISS)
-           and cut < 64 * most):
+    while lgamma(cut + 1) - lgamma(most + 1) - lgamma(cut - most + 1) + common * log(most / cut) > log(MISS):
         cut += 1
     return low, cut
 

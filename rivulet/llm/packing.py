@@ -9,27 +9,19 @@ greedily.  The plan is as small as the window, whatever the number of documents.
 
 from __future__ import annotations
 
-import os
 from collections.abc import Iterator
-from functools import lru_cache
 
 import numpy as np
 import pandas as pd
-from pyspark import SparkFiles
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from rivulet.llm.tokenizing import WordEncoder
+from rivulet.llm.tokenizing import ShippedTokenizer
 from rivulet.session import checkpoint_root
 
 PIECES = "doc_id long, start long, length long, doc_tokens long, ids binary"
 
 
-@lru_cache(maxsize=2)
-def _encoder(path: str) -> WordEncoder:
-    return WordEncoder(path)
-
-
 def token_pieces(docs: DataFrame, tokenizer_path: str, window: int = 2048, end_id: int = 1,
                  id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Token ids of every document, ended by ``end_id`` and cut into pieces of up to ``window``.
@@ -38,11 +30,10 @@ def token_pieces(docs: DataFrame, tokenizer_path: str, window: int = 2048, end_i
     ``length``, ``doc_tokens`` and ``ids`` (little-endian unsigned 32-bit).
     A null text is empty: its one piece holds ``end_id`` alone.
     """
-    docs.sparkSession.sparkContext.addFile(tokenizer_path)
-    name = os.path.basename(tokenizer_path)
+    tokenizer = ShippedTokenizer(docs.sparkSession, tokenizer_path)
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        encoder = _encoder(SparkFiles.get(name))
+        encoder = tokenizer.load()
         for batch in batches:
             for at in range(0, len(batch), 256):
                 part = batch.iloc[at:at + 256]

@@ -87,10 +87,10 @@ def benchmark_overlaps(spark: SparkSession, tables_dir: str) -> DataFrame:
         (n_hit > 0).alias("contaminated"))
 
 
-def document_token_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Tokens of every document, counted into a new cache table."""
+def document_token_counts(spark: SparkSession, tables_dir: str, cache_path: str | None = None) -> DataFrame:
+    """Tokens of every document; counts found in the cache table are used, new ones added to it (default: a new table)."""
     return token_counts.count_tokens(_table(spark, tables_dir, "documents"), _tokenizer("byte_bpe_50k.json"),
-                                     work_dir(spark, "token-counts"))
+                                     cache_path or work_dir(spark, "token-counts"))
 
 
 def page_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:

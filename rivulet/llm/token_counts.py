@@ -6,40 +6,18 @@ the tokenizer file, so a changed tokenizer never meets old counts.
 
 from __future__ import annotations
 
-import hashlib
-import os
 from collections.abc import Iterator
-from functools import lru_cache
 
 import pandas as pd
-from pyspark import SparkFiles
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rivulet.llm.tokenizing import WordEncoder
+from rivulet.llm.tokenizing import ShippedTokenizer
 from rivulet.session import checkpoint_root
 
 CACHE_SCHEMA = "tokenizer string, digest binary, n_tokens long"
 
 
-def ship_tokenizer(spark: SparkSession, path: str) -> tuple[str, str]:
-    """Send a tokenizer file to all executors; returns its name there and its digest."""
-    with open(path, "rb") as file:
-        digest = hashlib.sha256(file.read()).hexdigest()
-    spark.sparkContext.addFile(path)
-    return os.path.basename(path), digest
-
-
-@lru_cache(maxsize=2)
-def _counter(path: str):
-    if path.endswith(".model"):
-        import sentencepiece
-
-        model = sentencepiece.SentencePieceProcessor(model_file=path)
-        return lambda texts: [len(ids) for ids in model.encode(texts, num_threads=1)]
-    return WordEncoder(path).counts
-
-
 def count_tokens(docs: DataFrame, tokenizer_path: str, cache_path: str,
                  id_col: str = "doc_id", text_col: str = "text", limit: int = 512) -> DataFrame:
     """Tokens of every text, without begin, end or added special tokens.
@@ -52,7 +30,8 @@ def count_tokens(docs: DataFrame, tokenizer_path: str, cache_path: str,
     """
     spark = docs.sparkSession
     checkpoint_root(spark)
-    name, version = ship_tokenizer(spark, tokenizer_path)
+    tokenizer = ShippedTokenizer(spark, tokenizer_path)
+    version = tokenizer.digest
     text = F.coalesce(F.col(text_col), F.lit(""))
     texts = docs.select(F.col(id_col).alias("doc_id"), text.alias("text"),
                         F.unhex(F.sha2(text.cast("binary"), 256)).alias("digest"))
@@ -70,10 +49,9 @@ def count_tokens(docs: DataFrame, tokenizer_path: str, cache_path: str,
                        & texts.doc_id.eqNullSafe(missing.doc_id), "left_semi")
 
     def encode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        count = _counter(SparkFiles.get(name))
         for batch in batches:
             yield pd.DataFrame({"tokenizer": version, "digest": batch["digest"],
-                                "n_tokens": count(batch["text"].tolist())})
+                                "n_tokens": tokenizer.counts(batch["text"].tolist())})
 
     (found.select("digest", "text").mapInPandas(encode, CACHE_SCHEMA)
      .write.mode("append").parquet(cache_path))

@@ -7,12 +7,14 @@ costs one dictionary lookup; new words are encoded together in one call.
 
 from __future__ import annotations
 
+import hashlib
 import json
 import re
 from itertools import chain
 from pathlib import Path
 
 import numpy as np
+from pyspark.sql import SparkSession
 
 #: Unicode White_Space, which the tokenizers' ``\s`` matches.
 _SPACE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
@@ -21,21 +23,22 @@ MAX_WORDS = 1_000_000
 
 
 class WordEncoder:
-    """Ids of texts under a ``tokenizers`` JSON file, without added special tokens.
+    """Ids of texts under a ``tokenizers`` JSON file (a path or its contents), without added special tokens.
 
     Special strings inside a text are treated as the library's default does.
     A tokenizer whose words are not known to be independent encodes each
     text whole.
     """
 
-    def __init__(self, path: str):
+    def __init__(self, source: str | bytes):
         from tokenizers import Tokenizer
 
-        self._tokenizer = Tokenizer.from_file(path)
+        text = (source if isinstance(source, bytes) else Path(source).read_bytes()).decode()
+        self._tokenizer = Tokenizer.from_str(text)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self._known: dict[str, tuple[int, ...]] = {}
-        spec = json.loads(Path(path).read_text(encoding="utf-8"))
+        spec = json.loads(text)
         kinds = _kinds(spec.get("pre_tokenizer"))
         if _affixes(spec):
             self._word = None
@@ -96,6 +99,38 @@ class WordEncoder:
         return out
 
 
+#: Encoders of this process by the digest of their file; the last two are kept.
+_LOADED: dict[str, object] = {}
+
+
+class ShippedTokenizer:
+    """A tokenizer file sent to all executors by its contents, so that its name and later changes do not matter."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        contents = Path(path).read_bytes()
+        self.digest, self.is_sentencepiece = hashlib.sha256(contents).hexdigest(), path.endswith(".model")
+        self._contents = spark.sparkContext.broadcast(contents)
+
+    def load(self):
+        """The :class:`WordEncoder`, or the sentencepiece model, of this process."""
+        if self.digest not in _LOADED:
+            while len(_LOADED) > 1:
+                del _LOADED[next(iter(_LOADED))]
+            if self.is_sentencepiece:
+                import sentencepiece
+
+                _LOADED[self.digest] = sentencepiece.SentencePieceProcessor(model_proto=self._contents.value)
+            else:
+                _LOADED[self.digest] = WordEncoder(self._contents.value)
+        return _LOADED[self.digest]
+
+    def counts(self, texts: list[str]) -> list[int]:
+        """Number of tokens of each text."""
+        if self.is_sentencepiece:
+            return [len(ids) for ids in self.load().encode(texts, num_threads=1)]
+        return self.load().counts(texts)
+
+
 def _kinds(pre: dict | None) -> list[str]:
     if not pre:
         return []

@@ -53,6 +53,21 @@ def test_token_counts_and_cache(spark, tmp_path):
     assert token_counts.count_tokens(docs.limit(0), path, cache).count() == 0
 
 
+def test_tokenizers_are_told_apart_by_contents(spark, tmp_path):
+    """A file that is replaced, and another one of the same name, within one session."""
+    docs, cache, want = spark.createDataFrame(rows(ODD), DOCS), str(tmp_path / "cache"), {}
+    (tmp_path / "other").mkdir()
+    for name, path in (("byte_bpe_50k.json", tmp_path / "words.json"), ("word_bpe_49k.json", tmp_path / "words.json"),
+                       ("byte_bpe_50k.json", tmp_path / "other" / "words.json")):
+        path.write_bytes(open(f"{TOKENIZERS}/{name}", "rb").read())
+        library = Tokenizer.from_file(str(path))
+        want = {i: len(library.encode(t or "", add_special_tokens=False).ids) for i, t in enumerate(ODD)}
+        got = {r.doc_id: r.n_tokens for r in token_counts.count_tokens(docs, str(path), cache).collect()}
+        assert got == want
+        pieces = packing.token_pieces(docs, str(path)).groupBy("doc_id").sum("length").collect()
+        assert {r.doc_id: r[1] - 1 for r in pieces} == want
+
+
 @pytest.mark.parametrize("texts", [ODD + ["word " * n for n in (3, 9, 100, 2046, 2047, 2048, 5000)] * 3, []])
 def test_packing_is_a_round_trip(spark, tmp_path, texts):
     path = f"{TOKENIZERS}/word_bpe_49k.json"
