@@ -58,11 +58,11 @@ def chunk_ends(raw: bytes, shortest: int = 16, mean_rest: int = 32, longest: int
 
 
 def document_chunks(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """``doc_id``, ``start``, ``length`` (UTF-8 bytes) and 128-bit ``digest`` of every chunk."""
+    """``row`` (a number for each input row), ``doc_id``, ``start``, ``length`` (UTF-8 bytes) and 64-bit ``digest`` of every chunk."""
 
     def chunk(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            for doc, text in zip(batch["doc_id"], batch["text"]):
+            for row, doc, text in zip(batch["row"], batch["doc_id"], batch["text"]):
                 if not text:
                     continue
                 raw = text.encode()
@@ -70,14 +70,15 @@ def document_chunks(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
                 starts = np.concatenate([[0], ends[:-1]])
                 for at in range(0, len(ends), 100_000):
                     part = slice(at, at + 100_000)
-                    yield pd.DataFrame({
-                        "doc_id": doc, "start": starts[part], "length": (ends - starts)[part],
-                        "digest": [xxhash.xxh3_128_digest(raw[s:e])
-                                   for s, e in zip(starts[part].tolist(), ends[part].tolist())]})
+                    digests = [xxhash.xxh3_64_intdigest(raw[s:e])
+                               for s, e in zip(starts[part].tolist(), ends[part].tolist())]
+                    yield pd.DataFrame({"row": row, "doc_id": doc, "start": starts[part], "length": (ends - starts)[part],
+                                        "digest": np.array(digests, dtype=np.uint64).view(np.int64)})
 
     return (docs.where(F.col(id_col).isNotNull())
-            .select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"))
-            .mapInPandas(_together(chunk), "doc_id long, start long, length int, digest binary"))
+            .select(F.monotonically_increasing_id().alias("row"), F.col(id_col).cast("long").alias("doc_id"),
+                    F.col(text_col).alias("text"))
+            .mapInPandas(_together(chunk), "row long, doc_id long, start long, length int, digest long"))
 
 
 def _together(chunk, rows: int = 50_000):
@@ -107,35 +108,36 @@ def repeated_passages(docs: DataFrame, min_bytes: int = 100,
     same neighbour) and ``kept`` (this document is the one whose copy stays).
     ``min_bytes`` applies to the whole passage, so a stretch can be shorter.  Edges are found up to a chunk, about 25 bytes, inside the
     true ones.  Documents without id or text, and repeats within one document
-    only, give no rows.
+    only, give no rows.  Rows that share an id count as one document, and each
+    gives rows of its own.
     """
     folder = work_dir(docs.sparkSession, "chunks")  # in Parquet, which takes less room than a checkpoint
     document_chunks(docs, id_col, text_col).write.parquet(folder)
     chunks = docs.sparkSession.read.parquet(folder)
     shared = (chunks.groupBy("digest").agg(F.min("doc_id").alias("keep_id"), F.max("doc_id").alias("last"))
               .where("keep_id < last").drop("last"))
-    in_doc = Window.partitionBy("doc_id").orderBy("start")
+    in_doc = Window.partitionBy("row").orderBy("start")
     begins = F.col("start") != F.coalesce(F.lag(F.col("start") + F.col("length")).over(in_doc), F.lit(-1))
     found = (chunks.join(shared, "digest").withColumn("begins", begins.cast("int"))
              .withColumn("passage", F.sum("begins").over(in_doc))
-             .withColumn("whole", F.sum("length").over(Window.partitionBy("doc_id", "passage")))
+             .withColumn("whole", F.sum("length").over(Window.partitionBy("row", "passage")))
              .where(F.col("whole") >= min_bytes))
     # A common phrase is a chunk of many passages, so a keeper must have a neighbour of the chunk as well.
-    in_passage = Window.partitionBy("doc_id", "passage").orderBy("start")
+    in_passage = Window.partitionBy("row", "passage").orderBy("start")
     found = found.withColumn("before", F.lag("digest").over(in_passage)).checkpoint()
     keepers = found.where("before is not null").groupBy("before", "digest").agg(F.min("doc_id").alias("keeper"))
     held = found.join(keepers, ["before", "digest"], "left")
     keep_id = F.coalesce(F.least("keeper", F.lead("keeper").over(in_passage)), "keep_id")
-    held = held.select("doc_id", "passage", "start", "length", keep_id.alias("keep_id"))
+    held = held.select("row", "doc_id", "passage", "start", "length", keep_id.alias("keep_id"))
     turns = F.col("keep_id") != F.lag("keep_id").over(in_passage)
-    passage = Window.partitionBy("doc_id", "passage")
+    passage = Window.partitionBy("row", "passage")
     end = F.col("start") + F.col("length")
     # Some documents go on alike for a few letters: a lone chunk across a passage's edge is no part of it.
     edge = ((F.col("chunks") == 1) & (F.max("chunks").over(passage) > 1) & (F.col("length") < min_bytes)
             & ((F.col("start") == F.min("start").over(passage)) | (end == F.max(end).over(passage))))
     return (held.withColumn("turns", F.coalesce(turns.cast("int"), F.lit(0)))
             .withColumn("stretch", F.sum("turns").over(in_passage))
-            .groupBy("doc_id", "passage", "stretch", "keep_id")
+            .groupBy("row", "doc_id", "passage", "stretch", "keep_id")
             .agg(F.min("start").alias("start"), F.sum("length").alias("length"), F.count("*").alias("chunks"))
             .withColumn("edge", edge).where("not edge")
             .select("doc_id", "start", "length", "keep_id", (F.col("doc_id") == F.col("keep_id")).alias("kept")))

@@ -151,6 +151,32 @@ def test_repeated_passages(spark):
     assert substring_dedup.repeated_passages(table(spark, [])).count() == 0
 
 
+def test_passages_of_repeated_rows(spark):
+    passage = prose(80)
+    texts = [f"{prose(40)} {passage} {prose(40)}" for _ in range(2)] + [prose(100)]
+    once = table(spark, texts)
+    found = lambda docs: Counter(map(tuple, substring_dedup.repeated_passages(docs).collect()))
+    alone = found(once)
+    assert {r[0] for r in alone} == {0, 1}
+    assert found(once.unionByName(once)) == alone + alone
+
+
+def test_passages_against_all_common_substrings(spark):
+    """Every long enough passage that brute force finds is covered, and nothing that only one document has."""
+    passages = [prose(n) for n in (60, 90, 200)]
+    texts = [" ".join([prose(30), *RNG.sample(passages, RNG.randint(0, 2)), prose(30)]) for _ in range(14)]
+    got = defaultdict(set)
+    for r in substring_dedup.repeated_passages(table(spark, texts)).collect():
+        got[r.doc_id] |= set(range(r.start, r.start + r.length))
+    width, texts = 40, [t.encode() for t in texts]
+    runs = [{t[i:i + width] for i in range(len(t) - width + 1)} for t in texts]
+    for i, text in enumerate(texts):
+        others = set().union(*(r for j, r in enumerate(runs) if j != i))
+        shared = {p for at in range(len(text) - width + 1) if text[at:at + width] in others for p in range(at, at + width)}
+        assert len(got[i] - shared) <= 24 * len(passages)  # texts may go on alike for some letters
+        assert len(shared - got[i]) <= 60 * len(passages)
+
+
 def test_short_passages_of_two_documents(spark):
     rng = random.Random(3)
     text = lambda n: " ".join("".join(rng.choices("abcdefghijklmnop", k=rng.randint(2, 8))) for _ in range(n))
