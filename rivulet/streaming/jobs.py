@@ -52,7 +52,8 @@ EVENTS = ResultTable("events", f"{_RECORD}, id long, {_EVENT}, time long")
 
 FILE_COUNTS = ResultTable("file_counts", "batch_time timestamp, word string, count long",
                           ("batch_time", "word"), sums=("count",))
-KEPT = ResultTable("kept", FILE_COUNTS.schema, FILE_COUNTS.keys, FILE_COUNTS.sums)
+#: Every batch time has a row without a word as well.
+KEPT = ResultTable("kept", FILE_COUNTS.schema, FILE_COUNTS.keys, FILE_COUNTS.sums, by_hour="batch_time")
 METRICS = ResultTable("metrics", "batch_time timestamp, lines long, tokens long, dropped long",
                       ("batch_time",), sums=("lines", "tokens", "dropped"))
 REPORTS = ResultTable("reports", "batch_time timestamp, n_pairs long, report string")
@@ -197,11 +198,12 @@ def start_recoverable_word_count_job(lines: DataFrame, blocked: DataFrame, out_d
         tokens = WD.flagged_tokens(labelled, block).persist()
         metrics = WD.batch_metrics(tokens).persist()
         kept = tokens.where(F.col("token").isNotNull() & ~F.col("blocked")).withColumnRenamed("token", "word")
-        out.write(kept, KEPT, batch_id)
+        times = metrics.select("batch_time", F.lit(None).cast("string").alias("word"), F.lit(0).cast("long").alias("count"))
+        out.write(kept.select(*times.columns).unionByName(times), KEPT, batch_id)
         out.write(metrics, METRICS, batch_id)
-        first, last = metrics.agg(F.min("batch_time"), F.max("batch_time")).first()
-        so_far = sinks.read_table(spark, out_dir, KEPT, out.run).where(F.col("batch_time").between(first, last))
-        out.write(WD.report_lines(so_far, metrics), REPORTS, batch_id)
+        hours = [r[0] for r in metrics.select(sinks.hour_number("batch_time")).distinct().collect()]
+        so_far = sinks.read_hours(spark, out_dir, KEPT, out.run, hours) if hours else times
+        out.write(WD.report_lines(so_far.where("word is not null"), metrics), REPORTS, batch_id)
         out.finish(batch_id)
         metrics.unpersist()
         tokens.unpersist()
@@ -212,7 +214,7 @@ def start_recoverable_word_count_job(lines: DataFrame, blocked: DataFrame, out_d
 
 
 def read_kept_counts(spark: SparkSession, out_dir: str) -> DataFrame:
-    return sinks.read_table(spark, out_dir, KEPT)
+    return sinks.read_table(spark, out_dir, KEPT).where("word is not null")
 
 
 def read_dropped_totals(spark: SparkSession, out_dir: str) -> DataFrame:

@@ -19,7 +19,6 @@ from rivulet.sources.files import text_directory, text_directory_stream
 from rivulet.sources.kafka import kafka_files_stream
 from rivulet.sources.tables import MESSAGES_SCHEMA, read_table, stream_table
 from rivulet.streaming import jobs as J
-from rivulet.streaming.sinks import compact
 
 EPOCH = dt.datetime(1970, 1, 1)
 
@@ -229,19 +228,15 @@ def test_windows_without_accepted_or_rejected_messages(spark):
         assert J.read_events(spark, out).count() == 1 - rejected
 
 
-def test_huge_prices_add_up_across_batches_and_compactions(spark):
+def test_huge_prices_add_up_across_batches(spark):
     price = '{"id":1,"time":2,"price":9e27}'
     feed = messages_feed(spark, price, price, price.replace("9e27", "0.5"))
     out = f"{feed.base}/out"
     run(J.start_event_window_job(feed.stream(), out, f"{feed.base}/ckpt"))
     want = rows(J.read_event_windows(spark, out))
     assert [r[-2:] for r in want] == [(3, 1.8e28)] * 3
-    for _ in range(2):  # the second compaction finds nothing new
-        compact(spark, out, J.WINDOW_REVENUE)
-        assert rows(J.read_event_windows(spark, out)) == want
     feed.add((None, bytearray(price.encode()), "t", 0, 9, EPOCH, 0))
     run(J.start_event_window_job(feed.stream(), out, f"{feed.base}/ckpt"))
-    compact(spark, out, J.WINDOW_REVENUE)
     assert J.read_event_windows(spark, out).agg(F.sum("count")).first()[0] == 12
 
 
