@@ -13,13 +13,18 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from rivulet.llm.hashing import text_blocks
 from rivulet.llm.tokenizing import ShippedTokenizer
 from rivulet.session import checkpoint_root
 
 PIECES = "doc_id long, start long, length long, doc_tokens long, ids binary"
+PIECE_TYPES = (pa.int64(), pa.int64(), pa.int64(), pa.int64(), pa.binary())
+#: Text encoded at once; the more there is, the more often its words recur.
+BLOCK_BYTES = 8 << 20
 
 
 def token_pieces(docs: DataFrame, tokenizer_path: str, window: int = 2048, end_id: int = 1,
@@ -32,20 +37,18 @@ def token_pieces(docs: DataFrame, tokenizer_path: str, window: int = 2048, end_i
     """
     tokenizer = ShippedTokenizer(docs.sparkSession, tokenizer_path)
 
-    def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = tokenizer.load()
-        for batch in batches:
-            for at in range(0, len(batch), 256):
-                part = batch.iloc[at:at + 256]
-                rows = []
-                for doc, ids in zip(part["doc_id"], encoder.ids([t or "" for t in part["text"]])):
-                    raw, n = ids.astype("<u4").tobytes() + end_id.to_bytes(4, "little"), len(ids) + 1
-                    rows += [(doc, s, min(window, n - s), n, raw[4 * s:4 * (s + window)])
-                             for s in range(0, n, window)]
-                out = pd.DataFrame(rows, columns=["doc_id", "start", "length", "doc_tokens", "ids"])
-                yield out.astype({"doc_id": "Int64"})
-
-    return docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text")).mapInPandas(cut, PIECES)
+        for batch in text_blocks(batches, "text", BLOCK_BYTES):
+            texts = batch.column("text").fill_null("").to_pylist()
+            rows = []
+            for doc, ids in zip(batch.column("doc_id").to_pylist(), encoder.ids(texts)):
+                raw, n = ids.astype("<u4").tobytes() + end_id.to_bytes(4, "little"), len(ids) + 1
+                rows += [(doc, s, min(window, n - s), n, raw[4 * s:4 * (s + window)]) for s in range(0, n, window)]
+            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), PIECE_TYPES)],
+                                             ["doc_id", "start", "length", "doc_tokens", "ids"])
+
+    return docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text")).mapInArrow(cut, PIECES)
 
 
 def fill_patterns(histogram: np.ndarray, shapes: int = 3) -> list[tuple[int, ...]]:

@@ -2,7 +2,8 @@
 
 Byte-pair merges never cross white space in the supported tokenizers, so a
 text's ids are the ids of its words in order.  A word that was seen before
-costs one dictionary lookup; new words are encoded together in one call.
+costs one dictionary lookup; new words are encoded together, where possible
+from parts that were seen before.
 """
 
 from __future__ import annotations
@@ -10,10 +11,15 @@ from __future__ import annotations
 import hashlib
 import json
 import re
+from array import array
+from collections.abc import Callable, Iterable
 from itertools import chain
 from pathlib import Path
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+import regex
 from pyspark.sql import SparkSession
 
 #: Unicode White_Space, which the tokenizers' ``\s`` matches.
@@ -37,7 +43,9 @@ class WordEncoder:
         self._tokenizer = Tokenizer.from_str(text)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._known: dict[str, tuple[int, ...]] = {}
+        self._known: dict[str, bytes] = {"": b""}
+        self._parts: dict[str, bytes] = {}
+        self._part = None
         spec = json.loads(text)
         kinds = _kinds(spec.get("pre_tokenizer"))
         if _affixes(spec):
@@ -47,6 +55,8 @@ class WordEncoder:
             self._word, self._glue = re.compile(f"[{_SPACE}]*[^{_SPACE}]+|[{_SPACE}]+"), ""
         elif kinds == ["Split", "ByteLevel"] and _drops_space(spec):
             self._word, self._glue = re.compile(f"[^{_SPACE}]+"), " "
+            self._part = regex.compile(_split(spec)["pattern"]["Regex"])
+            self._special = [t["content"].lower() for t in spec["added_tokens"]]
         else:
             self._word = None
         self._joinable = re.compile(f"[{_SPACE}].*[^{_SPACE}]", re.S)
@@ -56,35 +66,71 @@ class WordEncoder:
         if self._word is None:
             found = self._tokenizer.encode_batch(texts, add_special_tokens=False)
             return [np.array(e.ids, dtype=np.uint32) for e in found]
+        if self._glue:
+            return self._gather(texts)
         words = [self._word.findall(t) for t in texts]
-        ids = self._lookup(words)
-        return [np.fromiter(chain.from_iterable(map(ids, w)), np.uint32) for w in words]
+        ids = self._lookup(set(chain.from_iterable(words)))
+        return [np.frombuffer(b"".join(map(ids, w)), np.uint32) for w in words]
 
     def counts(self, texts: list[str]) -> list[int]:
         """Number of tokens of each text."""
-        if self._word is None:
+        if self._word is None or self._glue:
             return [len(i) for i in self.ids(texts)]
         words = [self._word.findall(t) for t in texts]
-        ids = self._lookup(words)
-        return [sum(map(len, map(ids, w))) for w in words]
-
-    def _lookup(self, words: list[list[str]]):
-        new = list(set(chain.from_iterable(words)).difference(self._known))
-        if not new:
-            return self._known.__getitem__
-        encoded = self._encode(new)
-        if len(self._known) + len(encoded) <= MAX_WORDS:
-            self._known.update(encoded)
-            return self._known.__getitem__
+        ids = self._lookup(set(chain.from_iterable(words)))
+        return [sum(map(len, map(ids, w))) // 4 for w in words]
+
+    def _gather(self, texts: list[str]) -> list[np.ndarray]:
+        """Ids of texts whose white space only separates words: each distinct word is looked up once."""
+        split = pc.ascii_split_whitespace(pa.array(texts, pa.large_string()))
+        words = split.flatten().dictionary_encode()
+        distinct = words.dictionary.to_pylist()
+        found = list(map(self._lookup(distinct), distinct))
+        ids = np.frombuffer(b"".join(found), np.uint32)
+        sizes = np.fromiter(map(len, found), np.int64, len(found)) // 4
+        code = words.indices.to_numpy()
+        ends = np.append(0, np.cumsum(sizes[code]))
+        shift = (np.cumsum(sizes) - sizes)[code] - ends[:-1]  # from a word's place in the texts to its ids
+        ids = ids[np.repeat(shift, sizes[code]) + np.arange(ends[-1])]
+        return np.split(ids, ends[split.offsets.to_numpy()[1:-1]]) if texts else []
+
+    def _lookup(self, words: Iterable[str]) -> Callable[[str], bytes]:
+        """A function that gives the ids of each of the distinct ``words`` as 32-bit integers."""
         known = self._known
-        return lambda w: known[w] if w in known else encoded[w]
-
-    def _encode(self, words: list[str]) -> dict[str, tuple[int, ...]]:
+        new = [w for w in words if w not in known]
+        encoded = self._encode_by_part(new) if self._part else self._encode(new)
+        if len(known) + len(encoded) <= MAX_WORDS:
+            known.update(encoded)
+            return known.__getitem__
+        return lambda w: encoded[w] if w in encoded else known[w]
+
+    def _encode_by_part(self, words: list[str]) -> dict[str, bytes]:
+        """Encode words from their letters, digits and marks, which recur far more often than whole words.
+
+        Only ASCII words without special strings are cut; the tokenizer takes the others whole.
+        """
+        plain = [w for w in words if w.isascii() and w.isprintable()]
+        text = " ".join(plain).lower()
+        if any(s in text for s in self._special):
+            plain = [w for w in plain if not any(s in w.lower() for s in self._special)]
+        text = " ".join(plain)
+        if self._tokenizer.normalizer:
+            text = self._tokenizer.normalizer.normalize_str(text)
+        parts = list(map(self._part.findall, text.split(" "))) if plain else []
+        if len(self._parts) > MAX_WORDS:
+            self._parts.clear()
+        tokenize = self._tokenizer.model.tokenize
+        for part in set(chain.from_iterable(parts)).difference(self._parts):
+            self._parts[part] = array("I", [t.id for t in tokenize(part)]).tobytes()
+        out = {w: b"".join(map(self._parts.__getitem__, p)) for w, p in zip(plain, parts, strict=True)}
+        return out | self._encode([w for w in words if w not in out])
+
+    def _encode(self, words: list[str]) -> dict[str, bytes]:
         """Encode words in one run of text each, cut apart by token offsets."""
         alone = [w for w in words if not (self._glue or self._joinable.fullmatch(w))]
         alone_set = set(alone)
         runs = [w for w in words if w not in alone_set]
-        out = {w: tuple(e.ids) for w, e in
+        out = {w: array("I", e.ids).tobytes() for w, e in
                zip(alone, self._tokenizer.encode_batch(alone, add_special_tokens=False))}
         for at in range(0, len(runs), 64):
             part = runs[at:at + 64]
@@ -92,9 +138,9 @@ class WordEncoder:
             ends = np.cumsum([len(w) + len(self._glue) for w in part])
             starts = np.fromiter((o[0] for o in found.offsets), np.int64, len(found.ids))
             cuts = np.searchsorted(starts, ends)
-            ids, begin = found.ids, 0
+            ids, begin = array("I", found.ids), 0
             for word, end in zip(part, cuts.tolist()):
-                out[word] = tuple(ids[begin:end])
+                out[word] = ids[begin:end].tobytes()
                 begin = end
         return out
 
@@ -144,7 +190,11 @@ def _affixes(spec: dict) -> bool:
         t["lstrip"] or t["rstrip"] or re.search(r"\s", t["content"]) for t in spec["added_tokens"])
 
 
+def _split(spec: dict) -> dict:
+    return next(p for p in spec["pre_tokenizer"]["pretokenizers"] if p["type"] == "Split")
+
+
 def _drops_space(spec: dict) -> bool:
     """Whether white space only separates words, as a removed split pattern without it."""
-    split = next(p for p in spec["pre_tokenizer"]["pretokenizers"] if p["type"] == "Split")
+    split = _split(spec)
     return split["behavior"] == "Removed" and split["invert"] and "[^\\s" in split["pattern"].get("Regex", "")
