@@ -47,6 +47,8 @@ _PARSE_SCHEMA = T.StructType(
 _STRICT = {"allowNonNumericNumbers": "false", "allowSingleQuotes": "false"}
 JSON_OPTIONS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT_FIELD, **_STRICT}
 
+_NUMBER = r"^-?(0|[1-9][0-9]*)(\.[0-9]+)?([eE][+-]?[0-9]+)?\z"
+
 #: Reject reasons, in the order they are tested.
 REJECT_REASONS = ("null_payload", "too_short", "malformed", "bad_field")
 
@@ -86,6 +88,27 @@ def reparsed_event(text: Column, keys: Column, parsed: Column) -> Column:
     return F.when(spoilt, F.from_json(last, _PARSE_SCHEMA, JSON_OPTIONS)).otherwise(parsed)
 
 
+def numbers_from_text(text: Column) -> Column:
+    """The five fields of a JSON object as a new payload, in which ``id``, ``price`` and ``time`` sent as text are numbers.
+
+    Only text that is a JSON number as a whole is changed; anything else that
+    is not a number stays a fault.
+    """
+    # Read as strings, "12.5" and 12.5 look alike, and the last value of a repeated key counts.
+    sent = F.from_json(text, "id string, name string, price string, tags string, time string", _STRICT)
+
+    def number(field: str) -> Column:
+        return (F.when(sent[field].isNull(), "null").when(sent[field].rlike(_NUMBER), sent[field])
+                .otherwise('""'))
+
+    array = (F.from_json(text, f"tags array<string>, {CORRUPT_FIELD} string", JSON_OPTIONS)[CORRUPT_FIELD].isNull()
+             | F.schema_of_variant(F.from_json(text, "tags variant", _STRICT)["tags"]).startswith("ARRAY"))
+    tags = F.when(sent["tags"].isNull(), "null").when(array, sent["tags"]).otherwise('""')
+    name = F.to_json(F.struct(sent["name"].alias("name")), {"ignoreNullFields": "false"})
+    return F.concat(F.lit('{"id":'), number("id"), F.lit(',"price":'), number("price"), F.lit(',"time":'),
+                    number("time"), F.lit(',"tags":'), tags, F.lit(","), F.substring(name, 2, 2**31 - 1))
+
+
 def reject_reason(value: Column, text: Column, keys: Column, parsed: Column) -> Column:
     """First reject reason that applies, or null when the payload is accepted."""
     corrupt = parsed[CORRUPT_FIELD].isNotNull()

@@ -59,6 +59,19 @@ def rejected(screened: DataFrame) -> DataFrame:
     return screened.where(F.col("reject_reason").isNotNull())
 
 
+def replay(quarantine: DataFrame) -> DataFrame:
+    """Quarantined rows screened again, with numbers that were sent as text read as numbers.
+
+    ``reject_reason`` is null where those were the only fault, and :func:`decode`
+    then gives the event; other rows keep their reason.  ``value`` stays as sent.
+    """
+    faulty = F.col("_reason") == "bad_field"
+    rows = quarantine.withColumnsRenamed({"value": "_sent", "reject_reason": "_reason"})
+    again = screen(_once(rows, F.when(faulty, J.numbers_from_text(J.payload_text(F.col("_sent")))), "value"))
+    reason = F.when(faulty, F.col("reject_reason")).otherwise(F.col("_reason"))
+    return again.withColumns({"value": F.col("_sent"), "reject_reason": reason}).drop("_sent", "_reason")
+
+
 def decode(screened: DataFrame, default_price: bool = False) -> DataFrame:
     """Accepted rows with the five typed event fields as columns.
 

@@ -23,6 +23,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
 from rivulet.operators import events as E
 from rivulet.operators import windows as W
@@ -283,14 +284,35 @@ def start_kafka_landing(messages: DataFrame, out_dir: str, checkpoint_dir: str,
     partition, so a batch probes only the slots its records fall in.
     """
     def process(batch: DataFrame, batch_id: int) -> None:
-        slot = F.concat_ws("-", F.col("topic"), F.col("partition").cast("string"),
-                           F.floor(F.col("offset") / offsets_per_slot).cast("string"))
-        sinks.insert_new(batch.withColumn("slot", slot), out_dir,
-                         ["topic", "partition", "offset"], "slot", "offset")
+        _insert_records(batch, out_dir, offsets_per_slot)
 
     return start_batches(messages, process, checkpoint_dir, trigger, name)
 
 
+def _insert_records(records: DataFrame, path: str, offsets_per_slot: int) -> None:
+    slot = F.concat_ws("-", F.col("topic"), F.col("partition").cast("string"),
+                       F.floor(F.col("offset") / offsets_per_slot).cast("string"))
+    sinks.insert_new(records.withColumn("slot", slot), path, E.RECORD_ID, "slot", "offset")
+
+
+def replay_quarantine(quarantine: DataFrame, events_path: str, offsets_per_slot: int = 10_000_000) -> DataFrame:
+    """Add quarantined messages whose only fault is numbers sent as text to a table of decoded events.
+
+    Returns the rows that stay in quarantine.  Each record is added once, also
+    when it is quarantined in several copies or replayed again
+    (:func:`read_replayed_events`).
+    """
+    replayed = E.replay(quarantine)
+    events = E.decode(replayed).select(*StructType.fromDDL(EVENTS.schema).names)
+    _insert_records(events, events_path, offsets_per_slot)
+    return E.rejected(replayed).select(*quarantine.columns)
+
+
+def read_replayed_events(spark: SparkSession, events_path: str) -> DataFrame:
+    """The events that :func:`replay_quarantine` added."""
+    return spark.read.schema(EVENTS.schema).parquet(events_path)
+
+
 def read_landed_messages(spark: SparkSession, out_dir: str) -> DataFrame:
     return spark.read.parquet(out_dir).select(
         "topic", "partition", "offset", "key", "value", "timestamp", "timestampType")
