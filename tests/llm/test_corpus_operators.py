@@ -5,6 +5,7 @@ import re
 from collections import Counter, defaultdict
 
 import numpy as np
+from pyspark.sql import functions as F
 
 from rivulet.llm import exact_dedup, line_dedup, ngram_join, sharding, substring_dedup
 from rivulet.llm.components import connected_components
@@ -104,6 +105,19 @@ def test_long_documents_have_few_keys():
             assert np.intersect1d(*keys).size and max(map(len, keys)) <= 90
 
 
+def test_sketches_rule_out_no_similar_line(spark):
+    base = prose(40)
+    texts = [base, base + " more", base[:200], base[30:], base[:100] + prose(3) + base[100:], *[prose(40) for _ in range(20)], "a", "ab"]
+    rows = spark.createDataFrame(list(enumerate(texts)), "line_id long, line string")
+    sketches = line_dedup.line_sketches(rows)
+    pairs = sketches.toDF("a", "one").crossJoin(sketches.toDF("b", "two")).select(
+        "a", "b", line_dedup.may_be_similar(F.col("one"), F.col("two"), 0.8).alias("may")).collect()
+    sets = [set(line_dedup.line_shingles(t).tolist()) for t in texts]
+    alike = {(i, j) for i, x in enumerate(sets) for j, y in enumerate(sets) if len(x & y) >= 0.8 * len(x | y)}
+    may = {(r.a, r.b) for r in pairs if r.may}
+    assert alike <= may and len(may) < len(alike) + 20
+
+
 def test_lines(spark):
     line, own = prose(40), [prose(30) for _ in range(60)]
     dense = "".join(RNG.choices("\u65e5\u672c\u8a9e\u6587\u5b57\u5217\u9577\u77ed", k=300))
@@ -232,3 +246,12 @@ def test_shards(spark):
         assert all(sorted(s) == list(range(len(s))) for s in slots.values())
         assert max(abs(total[s] - sum(total.values()) / 5) for s in range(5)) <= max(sizes.values())
     assert sharding.shard_documents(table(spark, []), 5).count() == 0
+
+
+def test_groups_beyond_the_paired_size_give_the_same_lines(spark, monkeypatch):
+    line = prose(40)
+    texts = [edited(line, i % 7) for i in range(90)]
+    kept = lambda: sorted(r.doc_id for r in line_dedup.line_groups(table(spark, texts)).collect() if r.kept)
+    paired = kept()
+    monkeypatch.setattr(line_dedup, "PAIRED", 5)
+    assert kept() == paired
