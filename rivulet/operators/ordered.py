@@ -8,11 +8,12 @@ range carries over what the ranges before it hold.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import DecimalType
 
 from rivulet.operators import windows as W
 
@@ -72,24 +73,41 @@ def interval(length: timedelta) -> str:
 
 
 def over_nearby(rows: DataFrame, by: Sequence[str], ts: str, length: timedelta, ahead: bool,
-                **totals: Column) -> DataFrame:
-    """Add aggregates over the group's rows up to ``length`` away in time.
+                sums: Mapping[str, Column], mins: Mapping[str, Column] | None = None) -> DataFrame:
+    """Add sums and least values over the group's rows up to ``length`` away in time.
 
     Looking back, a row at time t takes in those in (t - length, t]; ``ahead``,
-    those in [t, t + length].  Each row is sorted with its own time range of
-    that length, and once more beside the neighbouring one that needs it.
+    those in [t, t + length].  Time is cut into ranges of that length, so these
+    rows are one end of the own range and one end of the range beside it.  Both
+    are running totals: the work does not grow with the rows near each other.
     """
     step = F.expr(f"interval {interval(length)}")
-    reach = length // timedelta(microseconds=1)
-    own, beside = F.col("_range"), F.col("_range") - step if ahead else F.col("_range") + step
-    places = F.array(F.struct(own.alias("at"), F.lit(True).alias("own")),
-                     F.struct(beside.alias("at"), F.lit(False).alias("own")))
-    spread = (rows.withColumn("_range", F.window(ts, interval(length)).start)
+    reach = length // timedelta(microseconds=1) * (-1 if ahead else 1)
+    places = F.array(F.struct(F.col("_range").alias("at"), F.unix_micros(ts).alias("time"), F.lit(True).alias("own")),
+                     F.struct((F.col("_range") - step if ahead else F.col("_range") + step).alias("at"),
+                              (F.unix_micros(ts) + reach).alias("time"), F.lit(False).alias("own")))
+    placed = (rows.withColumn("_range", F.window(ts, interval(length)).start)
               .select("*", F.explode(places).alias("_place")))
-    near = (Window.partitionBy(*by, "_place.at").orderBy(F.unix_micros(ts))
-            .rangeBetween(*((0, reach) if ahead else (1 - reach, 0))))
-    found = spread.withColumns({name: total.over(near) for name, total in totals.items()})
-    return found.where("_place.own").select(*rows.columns, *totals)
+    group = Window.partitionBy(*by, "_place.at")
+    up_to = group.orderBy("_place.time").rangeBetween(Window.unboundedPreceding, 0)
+    falling = group.orderBy(F.desc("_place.time"))
+    own, beside = ((falling.rangeBetween(Window.unboundedPreceding, 0), up_to) if ahead else
+                   (up_to, falling.rangeBetween(Window.unboundedPreceding, -1)))
+    is_own, totals = F.col("_place.own"), {}
+    for function, values in ((F.sum, sums), (F.min, mins or {})):
+        for name, value in values.items():
+            totals |= {f"_own_{name}": function(F.when(is_own, value)).over(own),
+                       f"_beside_{name}": function(F.when(~is_own, value)).over(beside)}
+    found = placed.withColumns(totals).where(is_own)
+
+    def added(name: str) -> Column:
+        one, two, kind = F.col(f"_own_{name}"), F.col(f"_beside_{name}"), found.schema[f"_own_{name}"].dataType
+        if isinstance(kind, DecimalType):  # a sum of two full-width decimals would lose a digit behind the point
+            one, two = (c.cast(DecimalType(kind.precision - 1, kind.scale)) for c in (one, two))
+        return F.coalesce(one + two, one, two).alias(name)
+
+    return found.select(*rows.columns, *map(added, sums),
+                        *[F.least(f"_own_{name}", f"_beside_{name}").alias(name) for name in mins or {}])
 
 
 def account_velocity(events: DataFrame, length: timedelta = timedelta(minutes=10)) -> DataFrame:
@@ -102,8 +120,8 @@ def account_velocity(events: DataFrame, length: timedelta = timedelta(minutes=10
     instants = events.groupBy("id", "timestamp").agg(
         F.count("*").alias("_n"), *W.exact_sum_parts(F.col("revenue"), "revenue"))
     exact, rest = W.exact_sum_columns("revenue")
-    near = over_nearby(instants, ["id"], "timestamp", length, False, events=F.sum("_n"),
-                       _exact=F.sum(exact), _rest=F.sum(rest))
+    near = over_nearby(instants, ["id"], "timestamp", length, False,
+                       {"events": F.col("_n"), "_exact": F.col(exact), "_rest": F.col(rest)})
     totals = near.select("id", "timestamp", "events", F.col("_exact").alias(exact), F.col("_rest").alias(rest))
     return (events.drop("revenue").join(totals, ["id", "timestamp"])
             .withColumn("revenue", W.finish_exact_sum("revenue")).drop(exact, rest))
@@ -116,5 +134,6 @@ def followed_by(instants: DataFrame, first: str, then: str, within: timedelta) -
     with ``first_ts`` and ``followers`` (earliest and number of those that follow).
     """
     follower = F.when(F.col("kind") == then, F.col("ts"))
-    near = over_nearby(instants, ["user_id"], "ts", within, True, first_ts=F.min(follower), followers=F.count(follower))
+    near = over_nearby(instants, ["user_id"], "ts", within, True,
+                       {"followers": follower.isNotNull().cast("int")}, {"first_ts": follower})
     return near.where((F.col("kind") == first) & (F.col("followers") > 0)).drop("kind")

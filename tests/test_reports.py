@@ -5,6 +5,7 @@ from __future__ import annotations
 import bisect
 import datetime as dt
 import math
+import re
 from collections import Counter, defaultdict
 from decimal import Decimal
 
@@ -145,6 +146,13 @@ def test_account_velocity(spark, case, distinct):
     check(R.account_velocity(spark, case[0]), "topic partition offset timestamp id events revenue", want)
 
 
+def test_velocity_keeps_running_totals(spark, case):
+    """A frame that slides would add up a busy account's last minutes anew for each of its events."""
+    plan = R.account_velocity(spark, case[0])._jdf.queryExecution().executedPlan().toString()
+    frames = re.findall(r"specifiedwindowframe\((\w+), ([^,]+),", plan)
+    assert frames and {begin for _, begin in frames} == {"unboundedpreceding$()"}
+
+
 def test_revenue_totals(spark, case, accepted):
     levels = defaultdict(list)
     for r in accepted:
