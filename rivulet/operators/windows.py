@@ -87,6 +87,25 @@ def finish_exact_sum(name: str) -> Column:
             + F.coalesce(rest, F.lit(0.0))).alias(name)
 
 
+def _micros(interval: str) -> Column:
+    return F.unix_micros(F.timestamp_seconds(F.lit(0)) + F.expr(f"interval {interval}"))
+
+
+def _beside_their_windows(events: DataFrame, ts: str, keys: Sequence[str], length: str, slide: str) -> DataFrame:
+    """One row per event and window, with ``_window_start`` in microseconds; rows of one group are already together.
+
+    Each event moves once, with a range of 60 windows' starts (twice near a
+    range's end), and not once for each window.
+    """
+    time, step = F.unix_micros(F.col(ts).cast("timestamp")), _micros(slide)
+    aligned = lambda value, size: value - F.pmod(value, size)
+    first, last, size = aligned(time - _micros(length), step) + step, aligned(time, step), step * 60
+    ranges = F.explode(F.sequence(aligned(first, size), aligned(last, size), size))
+    begin, end = F.greatest(first, F.col("_range")), F.least(last, F.col("_range") + size - step)
+    return (events.where(F.col(ts).isNotNull()).withColumn("_range", ranges).repartition("_range", *keys)
+            .withColumn("_window_start", F.explode(F.sequence(begin, end, step))))
+
+
 def window_aggregate(events: DataFrame, ts: str, keys: Sequence[str],
                      length: str = EVENT_WINDOW[0], slide: str = EVENT_WINDOW[1],
                      revenue: bool = True,
@@ -107,11 +126,18 @@ def window_aggregate(events: DataFrame, ts: str, keys: Sequence[str],
         aggs += exact_sum_parts(F.col("revenue"), "revenue")
     if rep_order:
         aggs.append(representative(rep_order, rep_payload).alias("rep"))
-    partial = (events
-               .groupBy(F.window(ts, length, slide).alias("_window"), *keys)
-               .agg(*aggs)
-               .withColumns({"window_start": F.col("_window.start"),
-                             "window_end": F.col("_window.end")}))
+        needed = dict.fromkeys([ts, *keys, *rep_order, *rep_payload, *(["revenue"] if revenue else [])])
+        partial = (_beside_their_windows(events.select(*needed), ts, keys, length, slide)
+                   .groupBy("_range", "_window_start", *keys)
+                   .agg(*aggs)
+                   .withColumns({"window_start": F.timestamp_micros("_window_start"),
+                                 "window_end": F.timestamp_micros(F.col("_window_start") + _micros(length))}))
+    else:
+        partial = (events
+                   .groupBy(F.window(ts, length, slide).alias("_window"), *keys)
+                   .agg(*aggs)
+                   .withColumns({"window_start": F.col("_window.start"),
+                                 "window_end": F.col("_window.end")}))
     cols = ["window_start", "window_end", *keys, "count"]
     if revenue:
         cols += exact_sum_columns("revenue") if partial_sums else [finish_exact_sum("revenue")]

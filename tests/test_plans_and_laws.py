@@ -7,6 +7,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
+from rivulet.operators import windows as W
 from rivulet.plans import messages as M
 from rivulet.plans import words as P
 
@@ -37,7 +38,7 @@ def test_blocklist_is_broadcast(spark, tiny):
 def test_window_aggregate_is_one_hash_shuffle(spark, tiny, query):
     plan = plan_of(query(spark, tiny))
     assert len(re.findall(r"Exchange hashpartitioning", plan)) == 1
-    assert "Expand" in plan
+    assert ("Generate explode" if query is M.windowed_revenue else "Expand") in plan
 
 
 def test_previews_limit_groups_map_side(spark, tiny):
@@ -84,3 +85,15 @@ def test_window_counts_sum_to_three_per_accepted_event(spark, sf001):
     total = M.sliding_revenue(spark, sf001).agg(F.sum("count")).first()[0]
     assert total == 3 * accepted
     assert M.sliding_revenue(spark, sf001).where("revenue < 0 or revenue is null").count() == 0
+
+
+def test_representatives_move_once_for_all_their_windows(spark):
+    times = ["2026-01-01 00:00:00", "2026-01-01 00:09:59.999999", "2026-01-01 00:10:00", "1969-12-31 23:59:55.5", None]
+    events = spark.createDataFrame([(t, i % 2, f"n{i}") for i, t in enumerate(times * 3)], "t string, id long, name string").select(
+        F.to_timestamp("t").alias("ts"), "id", "name")
+    for length, slide in (("30 seconds", "10 seconds"), ("25 seconds", "10 seconds"), ("30 hours", "10 hours")):
+        one = W.window_aggregate(events, "ts", ["id"], length, slide, revenue=False, rep_order=["ts"], rep_payload=["name"])
+        plain = W.window_aggregate(events, "ts", ["id"], length, slide, revenue=False)
+        assert sorted(one.drop("rep").collect()) == sorted(plain.collect())
+        plan = plan_of(one)
+        assert plan.count("Exchange") == 1 and plan.index("Exchange") > plan.index("Generate")
