@@ -244,3 +244,12 @@ def test_tables_stream_from_a_file_or_a_folder(spark, tiny):
     base = work_dir(spark, "folder-test")
     read_table(spark, tiny, "socket_lines").repartition(3).write.parquet(f"{base}/socket_lines.parquet")
     assert rows(S.socket_line_landing(spark, base)) == rows(S.socket_line_landing(spark, tiny))
+
+
+def test_a_batch_of_messages_is_not_kept(spark, tiny, monkeypatch):
+    kept, finish = [], J.RunWriter.finish
+    count = lambda: spark.sparkContext._jsc.getPersistentRDDs().size()
+    monkeypatch.setattr(J.RunWriter, "finish", lambda self, batch_id: (kept.append(count()), finish(self, batch_id)))
+    before = count()
+    assert S.event_count_job(spark, tiny).count()
+    assert kept and max(kept) <= before
