@@ -15,8 +15,6 @@ import xxhash
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from rivulet.session import work_dir
-
 #: One random 32-bit number for each byte value, the same everywhere.
 _GEAR = np.array([xxhash.xxh32_intdigest(bytes([b]), seed=7) for b in range(256)], dtype=np.uint32)
 #: Shortest chunk and mean rest, in bytes: small, so that whole chunks fill most of a passage of 50 words.
@@ -111,23 +109,24 @@ def repeated_passages(docs: DataFrame, min_bytes: int = 100,
     only, give no rows.  Rows that share an id count as one document, and each
     gives rows of its own.
     """
-    folder = work_dir(docs.sparkSession, "chunks")  # in Parquet, which takes less room than a checkpoint
-    document_chunks(docs, id_col, text_col).write.parquet(folder)
-    chunks = docs.sparkSession.read.parquet(folder)
-    shared = (chunks.groupBy("digest").agg(F.min("doc_id").alias("keep_id"), F.max("doc_id").alias("last"))
+    # Windows add what is known of a chunk's copies to the chunk itself, so that chunks move once for each step and are never stored.
+    copies = Window.partitionBy("digest")
+    shared = (document_chunks(docs, id_col, text_col)
+              .withColumns({"keep_id": F.min("doc_id").over(copies), "last": F.max("doc_id").over(copies)})
               .where("keep_id < last").drop("last"))
     in_doc = Window.partitionBy("row").orderBy("start")
     begins = F.col("start") != F.coalesce(F.lag(F.col("start") + F.col("length")).over(in_doc), F.lit(-1))
-    found = (chunks.join(shared, "digest").withColumn("begins", begins.cast("int"))
+    found = (shared.withColumn("begins", begins.cast("int"))
              .withColumn("passage", F.sum("begins").over(in_doc))
              .withColumn("whole", F.sum("length").over(Window.partitionBy("row", "passage")))
              .where(F.col("whole") >= min_bytes))
     # A common phrase is a chunk of many passages, so a keeper must have a neighbour of the chunk as well.
     in_passage = Window.partitionBy("row", "passage").orderBy("start")
-    found = found.withColumn("before", F.lag("digest").over(in_passage)).checkpoint()
-    keepers = found.where("before is not null").groupBy("before", "digest").agg(F.min("doc_id").alias("keeper"))
-    held = found.join(keepers, ["before", "digest"], "left")
-    keep_id = F.coalesce(F.least("keeper", F.lead("keeper").over(in_passage)), "keep_id")
+    pair = F.xxhash64(F.lag("digest").over(in_passage), "digest")
+    held = (found.select("row", "doc_id", "passage", "start", "length", "keep_id", pair.alias("pair"))
+            .withColumn("keeper", F.min("doc_id").over(Window.partitionBy("pair"))).drop("pair"))
+    own = F.when(F.lag("start").over(in_passage).isNotNull(), F.col("keeper"))  # a passage's first chunk has none before it
+    keep_id = F.coalesce(F.least(own, F.lead("keeper").over(in_passage)), "keep_id")
     held = held.select("row", "doc_id", "passage", "start", "length", keep_id.alias("keep_id"))
     turns = F.col("keep_id") != F.lag("keep_id").over(in_passage)
     passage = Window.partitionBy("row", "passage")

@@ -188,6 +188,12 @@ def test_passages_of_repeated_rows(spark):
     assert found(once.unionByName(once)) == alone + alone
 
 
+def test_chunks_are_neither_stored_nor_joined(spark):
+    docs = table(spark, ["some words that two made-up documents share, " * 9] * 2)
+    plan = substring_dedup.repeated_passages(docs)._jdf.queryExecution().executedPlan().toString()
+    assert "MapInPandas" in plan and "Join" not in plan and plan.count("Exchange") == 4
+
+
 def test_passages_against_all_common_substrings(spark):
     """Every long enough passage that brute force finds is covered, and nothing that only one document has."""
     passages = [prose(n) for n in (60, 90, 200)]
