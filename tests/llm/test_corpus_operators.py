@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from rivulet.llm import exact_dedup, line_dedup, ngram_join, sharding, substring_dedup
 from rivulet.llm.components import connected_components
+from rivulet.session import dropping_shuffles
 
 DOCS = "doc_id long, text string, n long, first string, shard string"
 RNG = random.Random(11)
@@ -137,6 +138,16 @@ def test_lines(spark):
     assert line_dedup.line_groups(table(spark, [])).count() == 0
 
 
+def test_steps_leave_no_shuffle_files(spark):
+    setting = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+    disk = spark.sparkContext._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager()
+    files, before = lambda: disk.getAllFiles().size(), spark.conf.get(setting)
+    held = files()
+    with dropping_shuffles(spark):
+        assert spark.range(1000).repartition("id").checkpoint().count() == 1000
+    assert files() <= held and spark.conf.get(setting) == before
+
+
 def test_lines_of_rows_with_repeated_or_null_ids(spark):
     shared, one, two = (prose(20) for _ in range(3))
     rows = [(1, f"{shared}\n{one}"), (1, f"{shared}\n{one}"), (None, f"{two}\n{shared}"), (None, f"{shared}\n{prose(20)}")]
