@@ -17,7 +17,7 @@ from rivulet.plans import words as P
 from rivulet.session import work_dir
 from rivulet.sources.files import text_directory, text_directory_stream
 from rivulet.sources.kafka import kafka_files_stream
-from rivulet.sources.tables import MESSAGES_SCHEMA, read_table, stream_table
+from rivulet.sources.tables import MESSAGES_SCHEMA, read_table, stream_table, spread
 from rivulet.streaming import jobs as J
 
 EPOCH = dt.datetime(1970, 1, 1)
@@ -253,3 +253,27 @@ def test_a_batch_of_messages_is_not_kept(spark, tiny, monkeypatch):
     before = count()
     assert S.event_count_job(spark, tiny).count()
     assert kept and max(kept) <= before
+
+
+def test_a_scan_is_dealt_out_by_its_size(spark):
+    settings = {"spark.sql.shuffle.partitions": "40", "spark.sql.adaptive.advisoryPartitionSizeInBytes": "16k",
+                "spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k"}
+    before = {k: spark.conf.get(k) for k in settings}
+    try:
+        for key, value in settings.items():
+            spark.conf.set(key, value)
+        dealt = spread(spark.range(0, 400_000, 1, 1))
+        assert dealt.count() == 400_000
+        parts = dealt.groupBy(F.spark_partition_id()).agg(F.max("id"))
+        assert len(parts.collect()) > spark.sparkContext.defaultParallelism
+    finally:
+        for key, value in before.items():
+            spark.conf.set(key, value)
+
+
+def test_stored_batches_are_not_combined_before_they_move(spark):
+    count = F.col("id")
+    stored = spark.range(4).select(F.timestamp_seconds("id").alias("batch_time"), count.alias("lines"),
+                                   count.alias("tokens"), count.alias("dropped"))
+    plan = J.METRICS.combine(stored)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange") == 1 and plan.rindex("Aggregate") < plan.index("Exchange")
