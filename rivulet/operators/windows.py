@@ -91,21 +91,58 @@ def _micros(interval: str) -> Column:
     return F.unix_micros(F.timestamp_seconds(F.lit(0)) + F.expr(f"interval {interval}"))
 
 
-def _beside_their_windows(events: DataFrame, ts: str, keys: Sequence[str], length: str, slide: str) -> DataFrame:
-    """One row per event and window, with ``_window_start`` in microseconds; rows of one group are already together.
+def _window_starts(ts: str, length: str, slide: str) -> tuple[Column, Column]:
+    """Starts of the first and the last window that hold ``ts``, in microseconds."""
+    time, step = F.unix_micros(F.col(ts).cast("timestamp")), _micros(slide)
+    return _aligned(time - _micros(length), step) + step, _aligned(time, step)
+
+
+def _aligned(value: Column, size: Column) -> Column:
+    return value - F.pmod(value, size)
+
+
+def _beside_their_windows(rows: DataFrame, first: Column, last: Column, step: Column, keys: Sequence[str]) -> DataFrame:
+    """One row per row and window from ``first`` to ``last``, with ``_window_start`` in microseconds.
 
-    Each event moves once, with a range of 60 windows' starts (twice near a
-    range's end), and not once for each window.
+    Rows of one group are already together.  Each row moves once, with a range
+    of 60 windows' starts (twice near a range's end), and not once for each window.
     """
-    time, step = F.unix_micros(F.col(ts).cast("timestamp")), _micros(slide)
-    aligned = lambda value, size: value - F.pmod(value, size)
-    first, last, size = aligned(time - _micros(length), step) + step, aligned(time, step), step * 60
-    ranges = F.explode(F.sequence(aligned(first, size), aligned(last, size), size))
+    size = step * 60
+    ranges = F.explode(F.sequence(_aligned(first, size), _aligned(last, size), size))
     begin, end = F.greatest(first, F.col("_range")), F.least(last, F.col("_range") + size - step)
-    return (events.where(F.col(ts).isNotNull()).withColumn("_range", ranges).repartition("_range", *keys)
+    return (rows.withColumn("_range", ranges).repartition("_range", *keys)
             .withColumn("_window_start", F.explode(F.sequence(begin, end, step))))
 
 
+def pane_aggregate(events: DataFrame, ts: str, keys: Sequence[str], length: str, slide: str,
+                   rep_order: Sequence[str], rep_payload: Sequence[str] = ("name", "price", "tags")) -> DataFrame:
+    """Partial count, revenue and representative per key and pane: the events that lie in the same windows.
+
+    A pane is stored once and not once for each of its windows, which begin
+    every ``slide`` from ``first_start`` to ``last_start``.
+    :func:`merge_panes` turns panes, of any number of batches, into windows.
+    """
+    first, last = _window_starts(ts, length, slide)
+    panes = ["first_start", "last_start", *keys]
+    needed = dict.fromkeys([*keys, *rep_order, *rep_payload, "revenue"])
+    return (events.where(F.col(ts).isNotNull())
+            .select(first.alias("first_start"), last.alias("last_start"), *needed)
+            .repartition(*panes).groupBy(*panes)
+            .agg(F.count(F.lit(1)).alias("count"), *exact_sum_parts(F.col("revenue"), "revenue"),
+                 representative(rep_order, rep_payload).alias("rep"))
+            .withColumns({"length": _micros(length), "slide": _micros(slide)}))
+
+
+def merge_panes(panes: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """``window_start, window_end, *keys, count, revenue, rep`` of all windows of :func:`pane_aggregate` rows."""
+    sums = [F.sum(c).alias(c) for c in ("count", *exact_sum_columns("revenue"))]
+    beside = _beside_their_windows(panes, F.col("first_start"), F.col("last_start"), F.col("slide"), keys)
+    return (beside.groupBy("_range", "_window_start", "length", *keys).agg(*sums, F.min("rep").alias("rep"))
+            .select(F.timestamp_micros("_window_start").alias("window_start"),
+                    F.timestamp_micros(F.col("_window_start") + F.col("length")).alias("window_end"),
+                    *keys, "count", finish_exact_sum("revenue"), "rep"))
+
+
 def window_aggregate(events: DataFrame, ts: str, keys: Sequence[str],
                      length: str = EVENT_WINDOW[0], slide: str = EVENT_WINDOW[1],
                      revenue: bool = True,
@@ -127,7 +164,9 @@ def window_aggregate(events: DataFrame, ts: str, keys: Sequence[str],
     if rep_order:
         aggs.append(representative(rep_order, rep_payload).alias("rep"))
         needed = dict.fromkeys([ts, *keys, *rep_order, *rep_payload, *(["revenue"] if revenue else [])])
-        partial = (_beside_their_windows(events.select(*needed), ts, keys, length, slide)
+        beside = _beside_their_windows(events.select(*needed).where(F.col(ts).isNotNull()),
+                                       *_window_starts(ts, length, slide), _micros(slide), keys)
+        partial = (beside
                    .groupBy("_range", "_window_start", *keys)
                    .agg(*aggs)
                    .withColumns({"window_start": F.timestamp_micros("_window_start"),

@@ -97,3 +97,16 @@ def test_representatives_move_once_for_all_their_windows(spark):
         assert sorted(one.drop("rep").collect()) == sorted(plain.collect())
         plan = plan_of(one)
         assert plan.count("Exchange") == 1 and plan.index("Exchange") > plan.index("Generate")
+
+
+def test_panes_of_several_batches_are_stored_once_and_make_all_windows(spark):
+    times = ["2026-01-01 00:00:00", "2026-01-01 00:09:59.999999", "2026-01-01 00:10:00", "1969-12-31 23:59:55.5", None]
+    events = spark.createDataFrame([(t, i % 2, f"n{i}", i / 4) for i, t in enumerate(times * 3)],
+                                   "t string, id long, name string, revenue double").withColumn("ts", F.to_timestamp("t"))
+    for length, slide in (("30 seconds", "10 seconds"), ("25 seconds", "10 seconds"), ("30 hours", "10 hours")):
+        batches = [W.pane_aggregate(part, "ts", ["id"], length, slide, ["ts"], ["name"])
+                   for part in (events.where("revenue < 2"), events.where("revenue >= 2"))]
+        assert all(b.count() <= 8 for b in batches)  # two ids at four times
+        got = W.merge_panes(batches[0].unionByName(batches[1]), ["id"])
+        want = W.window_aggregate(events, "ts", ["id"], length, slide, rep_order=["ts"], rep_payload=["name"])
+        assert sorted(got.collect()) == sorted(want.select(*got.columns).collect())
