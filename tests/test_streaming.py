@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from rivulet.plans import messages as M
 from rivulet.plans import streams as S
 from rivulet.plans import words as P
-from rivulet.session import work_dir
+from rivulet.session import persist_by_size, work_dir
 from rivulet.sources.files import text_directory, text_directory_stream
 from rivulet.sources.kafka import kafka_files_stream
 from rivulet.sources.tables import MESSAGES_SCHEMA, read_table, stream_table, spread
@@ -277,3 +277,15 @@ def test_stored_batches_are_not_combined_before_they_move(spark):
                                    count.alias("tokens"), count.alias("dropped"))
     plan = J.METRICS.combine(stored)._jdf.queryExecution().executedPlan().toString()
     assert plan.count("Exchange") == 1 and plan.rindex("Aggregate") < plan.index("Exchange")
+
+
+def test_kept_rows_have_partitions_by_their_size(spark):
+    few = spark.range(50).groupBy((F.col("id") % 7).alias("k")).count()
+    setting, before = "spark.sql.shuffle.partitions", spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set(setting, "40")
+    try:
+        kept = persist_by_size(few)
+        assert kept.rdd.getNumPartitions() == 1 and kept.count() == 7
+        kept.unpersist()
+    finally:
+        spark.conf.set(setting, before)
