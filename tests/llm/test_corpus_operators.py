@@ -2,9 +2,11 @@
 
 import random
 import re
+import tracemalloc
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import functions as F
 
 from rivulet.llm import exact_dedup, line_dedup, ngram_join, sharding, substring_dedup
@@ -272,3 +274,15 @@ def test_groups_beyond_the_paired_size_give_the_same_lines(spark, monkeypatch):
     paired = kept()
     monkeypatch.setattr(line_dedup, "PAIRED", 5)
     assert kept() == paired
+
+
+def test_signing_lines_takes_little_memory():
+    lines = [f"line {i} of a long text, made up for this test, with the number {i * i}" for i in range(14000)]
+    batch = pa.RecordBatch.from_arrays([pa.array(range(len(lines))), pa.array(lines)], ["line_id", "line"])
+    tracemalloc.start()
+    try:
+        rows = sum(part.num_rows for part in line_dedup.sign_lines(iter([batch])))
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert rows >= len(lines) * line_dedup.BANDS and peak < 80e6
